@@ -83,4 +83,4 @@ def grouping_date(grouping: Column) -> Column:
     Null when they are absent or do not name a real calendar date.
     """
     digits = F.regexp_extract(grouping, r"_([0-9]{8})$", 1)
-    return F.try_to_date(F.when(digits != "", digits), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")
