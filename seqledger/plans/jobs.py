@@ -129,6 +129,11 @@ def mean_paired_reads(spark: SparkSession, root: str) -> DataFrame:
     return samples.mean_paired_reads(_raw(spark, root).alignment_metrics)
 
 
+def sample_metrics(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return samples.sample_metrics(raw.cleaning_metrics, raw.alignment_metrics, raw.snp_metrics, raw.run_files)
+
+
 def sample_id_rejects(spark: SparkSession, root: str) -> DataFrame:
     return samples.sample_id_rejects(_raw(spark, root))
 
