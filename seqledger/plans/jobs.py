@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seqledger.functions import keys
 from seqledger.operators import eav, reports, samples
-from seqledger.plans import audits, exports, lineages, mutations, store
+from seqledger.plans import audits, clusters, exports, lineages, mutations, store
 from seqledger.schema import VARIANT_COLUMNS
 from seqledger.session import fresh_dir
 from seqledger.sources import manifest, scans
@@ -266,6 +266,10 @@ def variant_profile_matrix(spark: SparkSession, root: str) -> DataFrame:
     return mutations.variant_profile_matrix(scans.scan_variants(_raw(spark, root).variant_calls))
 
 
+def transmission_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.transmission_clusters(_clade_rows(_raw(spark, root)))
+
+
 # ---------------------------------------------------------------- store cells
 
 
