@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger.functions import keys
-from seqledger.operators import eav, reports, samples
+from seqledger.operators import classifier, eav, reports, samples
 from seqledger.plans import audits, clusters, exports, lineages, mutations, store
 from seqledger.schema import VARIANT_COLUMNS
 from seqledger.session import fresh_dir
@@ -270,6 +270,14 @@ def transmission_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.transmission_clusters(_clade_rows(_raw(spark, root)))
 
 
+def similar_samples(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return clusters.similar_samples(_clade_rows(_raw(spark, root)), k)
+
+
+def lineage_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.lineage_classifier(samples.analysis_rows(_raw(spark, root)))
+
+
 # ---------------------------------------------------------------- store cells
 
 

@@ -18,7 +18,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[*]", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session(master="local[*]", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="seqledger-test-"))
