@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqledger.functions import paths
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,3 +41,32 @@ class RawTables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+class ListedTables:
+    """Raw tables restricted to the runs of a given listing.
+
+    ``run_files`` is replaced by ``listing`` (so manifests and file choices see only
+    listed files); every table whose rows carry a ``path`` keeps the rows of the
+    listed runs. Sheets (no ``path``) pass through."""
+
+    def __init__(self, base: RawTables, listing: DataFrame):
+        self.base = base
+        self.run_files = listing
+        self._cache: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name == "run_files":
+            return self.run_files
+        if name not in self._cache:
+            df = self.base.table(name)
+            if "path" in df.columns:
+                runs = self.run_files.select(paths.data_run(F.col("path")).alias("_run")).distinct()
+                df = df.withColumn("_run", paths.data_run(F.col("path"))).join(runs, "_run", "left_semi").drop("_run")
+            self._cache[name] = df
+        return self._cache[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name in ("base",):
+            raise AttributeError(name)
+        return self.table(name)
