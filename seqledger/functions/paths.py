@@ -13,46 +13,65 @@ from pyspark.sql import functions as F
 DATA_DIR = "analyzed_data"
 GENOME_DIR = "Analyzed_data"
 
-_DATA = r"^(.*?)/([^/]+)/" + DATA_DIR + r"/([^/]+)/([^/]+)/(.+)$"
-_GENOME = r"^(.*?)/([^/]+)/" + GENOME_DIR + r"/([^/]+)/([^/]+)/(.+)$"
+def _scope_parts(path: Column, marker: str):
+    """(run, grouping, folder, rest, root) of ``<root>/<run>/<marker>/<grouping>/<folder>/<rest>``,
+    each null unless the whole shape matches. Splits at the first ``/<marker>/``."""
+    halves = F.split(path, "/" + marker + "/", 2)
+    before, after = halves[0], halves[1]
+    run = F.substring_index(before, "/", -1)
+    tail = F.split(after, "/", 3)
+    grouping, folder, rest = tail[0], tail[1], tail[2]
+    ok = (
+        (F.size(halves) == 2) & before.contains("/") & (run != "") & (F.size(tail) == 3)
+        & (grouping != "") & (folder != "") & (rest != "")
+    )
+    return ok, run, grouping, folder, rest, before
+
+
+def _part(path: Column, marker: str, idx: int) -> Column:
+    ok, run, grouping, folder, rest, before = _scope_parts(path, marker)
+    if idx == 1:
+        value = F.regexp_replace(before, r"/[^/]*$", "")
+    else:
+        value = (run, grouping, folder, rest)[idx - 2]
+    return F.when(ok, value)
 
 
-def _part(path: Column, pattern: str, idx: int) -> Column:
-    value = F.regexp_extract(path, pattern, idx)
-    return F.when(path.rlike(pattern), value)
+def is_data_path(path: Column) -> Column:
+    return _scope_parts(path, DATA_DIR)[0]
 
 
 def data_root(path: Column) -> Column:
-    return _part(path, _DATA, 1)
+    return _part(path, DATA_DIR, 1)
 
 
 def data_run(path: Column) -> Column:
-    return _part(path, _DATA, 2)
+    return _part(path, DATA_DIR, 2)
 
 
 def data_grouping(path: Column) -> Column:
-    return _part(path, _DATA, 3)
+    return _part(path, DATA_DIR, 3)
 
 
 def data_folder(path: Column) -> Column:
-    return _part(path, _DATA, 4)
+    return _part(path, DATA_DIR, 4)
 
 
 def data_rest(path: Column) -> Column:
     """Part of a data path below its folder, e.g. ``_metrics/01_Cleaning.met``."""
-    return _part(path, _DATA, 5)
+    return _part(path, DATA_DIR, 5)
 
 
 def genome_run(path: Column) -> Column:
-    return _part(path, _GENOME, 2)
+    return _part(path, GENOME_DIR, 2)
 
 
 def genome_grouping(path: Column) -> Column:
-    return _part(path, _GENOME, 3)
+    return _part(path, GENOME_DIR, 3)
 
 
 def genome_folder(path: Column) -> Column:
-    return _part(path, _GENOME, 4)
+    return _part(path, GENOME_DIR, 4)
 
 
 def base_name(path: Column) -> Column:

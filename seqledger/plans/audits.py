@@ -197,18 +197,32 @@ def control_sample_metrics(
 
 def eav_attribute_profile(cells_by_table: dict[str, DataFrame]) -> DataFrame:
     """Per store table and attribute: loads, entities and cells carrying it, filled
-    cells and distinct values."""
+    cells and distinct values.
+
+    Entities are counted within each load first (an entity belongs to one load), so
+    only one distinct count runs per aggregation level instead of several at once."""
     parts = []
     for table in STORE_TABLES:
-        cells = cells_by_table[table]
+        cells = cells_by_table[table].select("FILE_ID", "ROW_ID", "ATTR_ID", "ATTR_VAL")
+        per_load = cells.groupBy("ATTR_ID", "FILE_ID").agg(
+            F.count_distinct("ROW_ID").alias("entities"),
+            F.count(F.lit(1)).alias("cells"),
+            F.count("ATTR_VAL").alias("non_null"),
+        )
+        totals = per_load.groupBy("ATTR_ID").agg(
+            F.count(F.lit(1)).alias("loads"),
+            F.sum("entities").alias("entities"),
+            F.sum("cells").alias("cells"),
+            F.sum("non_null").alias("non_null"),
+        )
+        values = cells.where(F.col("ATTR_VAL").isNotNull()).groupBy("ATTR_ID").agg(
+            F.count_distinct("ATTR_VAL").alias("distinct_values")
+        )
         parts.append(
-            cells.groupBy("ATTR_ID").agg(
-                F.count_distinct("FILE_ID").alias("loads"),
-                F.count_distinct("FILE_ID", "ROW_ID").alias("entities"),
-                F.count(F.lit(1)).alias("cells"),
-                F.count("ATTR_VAL").alias("non_null"),
-                F.count_distinct("ATTR_VAL").alias("distinct_values"),
-            ).select(F.lit(table).alias("store_table"), "ATTR_ID", "loads", "entities", "cells", "non_null", "distinct_values")
+            totals.join(values, "ATTR_ID", "left").select(
+                F.lit(table).alias("store_table"), "ATTR_ID", "loads", "entities", "cells", "non_null",
+                F.coalesce("distinct_values", F.lit(0).cast("long")).alias("distinct_values"),
+            )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -24,7 +24,7 @@ def data_files(run_files: DataFrame) -> DataFrame:
     below the folder), ``name`` (base name) and ``folder_dir``."""
     p = F.col("path")
     return (
-        run_files.where(p.rlike(r"/[^/]+/analyzed_data/[^/]+/[^/]+/.+"))
+        run_files.where(paths.is_data_path(p))
         .withColumns(
             {
                 "run": paths.data_run(p),
