@@ -299,9 +299,7 @@ def metadata_eav(spark: SparkSession, root: str, load_time: datetime = DEFAULT_L
     """Both sheets as one load's cells, under the FILE_ID a report-mode load of the
     same runs gives its current sheet copy (the greatest load ID)."""
     raw = _raw(spark, root)
-    current = store.loaded_runs(raw, load_time).agg(F.max("FILE_ID").alias("FILE_ID"))
-    cells = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, F.lit(None).cast("long"))
-    return cells.drop("FILE_ID").crossJoin(F.broadcast(current)).select(*eav.EAV_COLUMNS)
+    return eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, store.current_load_id(raw, load_time))
 
 
 def pivot_analysis_store(spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

@@ -66,6 +66,13 @@ def loaded_runs(raw, load_time: datetime) -> DataFrame:
     return runs.select("run", keys.load_id(F.col("run"), load_time).alias("FILE_ID"))
 
 
+def current_load_id(raw, load_time: datetime) -> int:
+    """The greatest load ID among the runs of a job: the FILE_ID of the current sheet
+    copy in report mode. One scalar."""
+    value = loaded_runs(raw, load_time).agg(F.max("FILE_ID")).first()[0]
+    return int(value) if value is not None else 0
+
+
 def _of_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(runs.select("run"), "run", "left_semi")
 
@@ -93,9 +100,7 @@ def report_cells(raw, load_time: datetime) -> StoreCells:
     rows = _of_runs(samples.analysis_rows(raw), runs)
     with_fasta = samples.analysis_rows_with_fasta(rows, manifest.fasta_manifest(raw.run_files))
     variants = _of_runs(scan_variants(raw.variant_calls), runs)
-    current = runs.agg(F.max("FILE_ID").alias("FILE_ID"))
-    sheet_once = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, F.lit(None).cast("long"))
-    sheets = sheet_once.drop("FILE_ID").crossJoin(F.broadcast(current))
+    sheets = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, current_load_id(raw, load_time))
     return StoreCells(
         analysis=eav.analysis_cells(with_fasta, load_time, with_fasta=True),
         variants=eav.variant_cells(variants, load_time),
