@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seqledger.functions import keys
 from seqledger.operators.eav import pivot
+from seqledger.session import shared_dir
 
 ENTITY = ["FILE_ID", "ROW_ID"]
 
@@ -129,7 +130,17 @@ def joined_rows(
         a = a.where(F.col("CGS_NUMBER").isNotNull()).withColumn("run", F.col("CGS_NUMBER"))
     else:
         a = a.where(F.col("CGS_NUMBER") == run)
-    b = pivot(sheet_cells, ENTITY, spec.sheet).drop(*ENTITY).where(F.col("SAMPLE_ID").isNotNull())
+    # The pivoted analyses feed both the sheet pruning and the join: materialise once.
+    shared_dir(a.sparkSession)
+    a = a.checkpoint()
+    # Only sheet entities whose sample ID occurs among the reported analyses can join;
+    # cut the sheet cells to those entities before pivoting.
+    wanted_ids = a.select("SAMPLE_ID").distinct()
+    sheet_entities = sheet_cells.where(F.col("ATTR_ID") == "SAMPLE_ID").join(
+        wanted_ids.withColumnRenamed("SAMPLE_ID", "ATTR_VAL"), "ATTR_VAL", "left_semi"
+    ).select(*ENTITY).distinct()
+    relevant = sheet_cells.join(sheet_entities, ENTITY, "left_semi")
+    b = pivot(relevant, ENTITY, spec.sheet).drop(*ENTITY).where(F.col("SAMPLE_ID").isNotNull())
     return a.join(b, "SAMPLE_ID", "left").distinct()
 
 

@@ -20,7 +20,7 @@ from seqledger.functions import keys
 from seqledger.operators import classifier, eav, reports, samples
 from seqledger.plans import audits, clusters, exports, lineages, mutations, store
 from seqledger.schema import VARIANT_COLUMNS
-from seqledger.session import fresh_dir
+from seqledger.session import fresh_dir, shared_dir
 from seqledger.sources import manifest, scans
 from seqledger.sources.raw import RawTables
 
@@ -343,6 +343,13 @@ def load_report_store(
 # ---------------------------------------------------------------- reports
 
 
+def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Store cells derived in this job, written once to the shared folder (what a
+    store on disk would hold) so choosing the run and reporting do not derive them twice."""
+    shared_dir(spark)
+    return df.checkpoint()
+
+
 def latest_matched_run(analysis_cells: DataFrame, sheet_cells: DataFrame) -> str | None:
     """The greatest run whose analysed samples have at least one sheet row."""
     ids = sheet_cells.where(F.col("ATTR_ID") == "SAMPLE_ID").select(F.col("ATTR_VAL").alias("SAMPLE_ID"))
@@ -365,9 +372,10 @@ def surveillance_report(
     ``PRELIMINARY_REPORT_<yyyymmdd>_<run>.csv``. Without ``run``, the latest run
     whose samples appear in the lab sheets is reported."""
     cells = store.report_cells(_raw(spark, root), load_time)
+    analysis, sheets = _materialised(spark, cells.analysis), _materialised(spark, cells.sheets)
     if run is None:
-        run = latest_matched_run(cells.analysis, cells.sheets) or ""
-    report = reports.build_report(cells.analysis, cells.sheets, reports.SURVEILLANCE, run)
+        run = latest_matched_run(analysis, sheets) or ""
+    report = reports.build_report(analysis, sheets, reports.SURVEILLANCE, run)
     out = out_dir or fresh_dir(spark, "surveillance-report")
     when = report_date or datetime.now(timezone.utc)
     return exports.export_report(report, out, {run: keys.report_file_name(run, when)})
@@ -406,6 +414,7 @@ def study_report(
     """The study report of one run, with the study's sample sheet as its metadata.
     Without ``run``, the latest run whose samples appear in the study sheet."""
     analysis, sheet = study_cells(_raw(spark, root), load_time)
+    analysis, sheet = _materialised(spark, analysis), _materialised(spark, sheet)
     if run is None:
         run = latest_matched_run(analysis, sheet) or ""
     report = reports.build_report(analysis, sheet, reports.STUDY, run)
