@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seqledger.functions import keys
 from seqledger.operators import classifier, eav, reports, samples
 from seqledger.plans import audits, clusters, exports, lineages, mutations, store
-from seqledger.schema import VARIANT_COLUMNS
+from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, VARIANT_COLUMNS
 from seqledger.session import fresh_dir, shared_dir
 from seqledger.sources import manifest, scans
 from seqledger.sources.raw import RawTables
@@ -396,6 +396,22 @@ def surveillance_report_all_runs(
     return exports.export_reports_by_run(report, out, lambda r: keys.report_file_name(r, when))
 
 
+def report_from_store(
+    spark: SparkSession,
+    store_root: str,
+    run: str,
+    out_dir: str | None = None,
+    spec: reports.ReportSpec = reports.SURVEILLANCE,
+    report_date: datetime | None = None,
+) -> DataFrame:
+    """A report of one run read from a store written by a load job, exported as CSV."""
+    target = store.Store(spark, store_root)
+    report = reports.build_report(target.read(ANALYSIS_TABLE), target.read(SHEETS_TABLE), spec, run)
+    out = out_dir or fresh_dir(spark, "report")
+    when = report_date or datetime.now(timezone.utc)
+    return exports.export_report(report, out, {run: keys.report_file_name(run, when)})
+
+
 def study_cells(raw: RawTables, load_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Archive-mode analysis cells and the study sheet loaded as the sheet table."""
     analysis = eav.analysis_cells(samples.analysis_rows(raw), load_time)

@@ -133,3 +133,21 @@ def test_report_store_replaces_sheets(spark, raw, scratch):
     store.load_report_store(raw, target, datetime(2022, 1, 1))
     assert target.read(SHEETS_TABLE).select("FILE_ID").distinct().count() == 1
     assert target.read(ANALYSIS_TABLE).select("FILE_ID").distinct().count() == 2
+
+
+def test_report_from_written_store_and_csv(spark, raw, scratch):
+    import os
+
+    from seqledger.plans import exports, jobs
+
+    target = store.Store(spark, os.path.join(scratch, "store"))
+    store.load_report_store(raw, target, T)
+    out = os.path.join(scratch, "reports")
+    rep = jobs.report_from_store(spark, target.root, "CGS_000302", out, report_date=T)
+    lazy = reports.build_report(store.report_cells(raw, T).analysis, store.report_cells(raw, T).sheets,
+                                reports.SURVEILLANCE, "CGS_000302")
+    assert compare.normalized(rep.collect()) == compare.normalized(lazy.collect())
+    assert exports.report_files(spark, out) == ["PRELIMINARY_REPORT_20211118_CGS_000302.csv"]
+    with open(os.path.join(out, "PRELIMINARY_REPORT_20211118_CGS_000302.csv")) as f:
+        header = f.readline().strip().split(",")
+    assert header == list(reports.SURVEILLANCE_ORDER)
