@@ -17,13 +17,16 @@ def _scope_parts(path: Column, marker: str):
     """(run, grouping, folder, rest, root) of ``<root>/<run>/<marker>/<grouping>/<folder>/<rest>``,
     each null unless the whole shape matches. Splits at the first ``/<marker>/``."""
     halves = F.split(path, "/" + marker + "/", 2)
-    before, after = halves[0], halves[1]
+    # get() returns null past the end; plain indexing fails in ANSI mode even behind
+    # a guard, because shared subexpressions are evaluated before the condition.
+    before, after = F.get(halves, 0), F.get(halves, 1)
     run = F.substring_index(before, "/", -1)
     tail = F.split(after, "/", 3)
-    grouping, folder, rest = tail[0], tail[1], tail[2]
-    ok = (
+    grouping, folder, rest = F.get(tail, 0), F.get(tail, 1), F.get(tail, 2)
+    ok = F.coalesce(
         (F.size(halves) == 2) & before.contains("/") & (run != "") & (F.size(tail) == 3)
-        & (grouping != "") & (folder != "") & (rest != "")
+        & (grouping != "") & (folder != "") & (rest != ""),
+        F.lit(False),
     )
     return ok, run, grouping, folder, rest, before
 
