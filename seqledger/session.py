@@ -1,17 +1,18 @@
 """Spark session defaults and the shared folder jobs write to.
 
 Jobs that materialise data (store loads, report exports, iterative graph steps)
-write below the folder the cluster names in ``spark.checkpoint.dir``; if that is
-unset they fall back to the session's warehouse folder. Each job run takes a fresh,
+write below the folder the cluster names in ``spark.checkpoint.dir``. Only a session in
+local mode may leave it unset; it then uses the warehouse folder. Each job run takes a fresh,
 uniquely named subfolder, so a run never touches another run's files.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,12 +37,15 @@ def build_session(app: str = "seqledger", master: str | None = None, **conf: str
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for materialised data: ``spark.checkpoint.dir`` if set,
-    else the warehouse folder. Also makes it the RDD checkpoint folder so
-    ``DataFrame.checkpoint()`` cuts lineage there."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+    """The shared folder for materialised data: ``spark.checkpoint.dir`` if set, else,
+    in local mode only, the warehouse folder. Also makes it the RDD checkpoint folder so
+    ``DataFrame.checkpoint()`` cuts lineage there. The URI keeps its scheme."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "seqledger-checkpoints"))
     return base
@@ -50,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder path below the shared folder (not yet created)."""
     return os.path.join(shared_dir(spark), "seqledger", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+
+    Cuts the lineage where every executor can read the result, so a lost executor costs
+    no recomputation, and gives the planner true sizes."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
