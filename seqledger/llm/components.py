@@ -1,8 +1,8 @@
 """Connected components by alternating star contraction.
 
 Every node links to the smallest node among its neighbours and itself; larger neighbours
-first, then smaller ones. Each pair of steps shortens all paths and leaves, at the fixed
-point, one star per component around its smallest node. A node's neighbours are only ever
+first, then smaller ones. Each pair of steps shortens all paths, until every component is
+one star around its smallest node. A node's neighbours are only ever
 aggregated to their minimum, so a node with many neighbours is no burden.
 """
 
@@ -18,16 +18,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
-    return tuple(row)
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every edge (a, b) runs from a centre a to a b that has no other edge."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("leaf")).distinct().unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("leaf")))
+    return ends.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("leaf").alias("leaf")).where("leaf = 1 and n > 1").isEmpty()
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Nodes of the undirected ``edges`` (``a``, ``b``: longs, ``a`` != ``b``) as ``node``
     with the smallest node of their component as ``component``."""
-    now = materialise(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-    state = _state(now)
+    now = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     while True:
         around = _both_ways(now)
         lowest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -41,8 +42,7 @@ def components(edges: DataFrame) -> DataFrame:
             .distinct(),
             "edges",
         )
-        before, state = state, _state(now)
-        if state == before:
+        if _are_stars(now):
             return now.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
                 now.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
             )

@@ -6,9 +6,10 @@
    its own, so sparse sets still give nearly independent values.
 2. Documents with equal sets form one class; only its smallest document goes on.
 3. Documents that agree on all bins of a band share a bucket. A bucket is compared as
-   stars: a few centres against all other members, so candidates grow with the bucket's
-   size, never with its square. Centres then leave the bucket, and rounds go on until every
-   bucket holds one component: nothing is capped.
+   stars, centres against all other members: one centre first, which joins most members of
+   a large group at once. Compared centres leave the bucket, joined members count as one,
+   and buckets that still hold several components get further stars, more in each round.
+   Rounds go on until no such bucket is left: nothing is capped.
 4. A candidate becomes a link only if its full shingle sets are similar enough.
 
 Rows without text or words have no shingles and link with nothing.
@@ -167,10 +168,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
         refused = compared.where("not linked").select("a", "b") if refused is None else refused.unionByName(
             compared.where("not linked").select("a", "b"))
         links = new if links is None else links.unionByName(new)
-        labels = components(links)
+        if labels is None or not new.isEmpty():
+            labels = components(links)
         rest = buckets.join(centres.select("bucket", F.col("centre.member").alias("member")), ["bucket", "member"], "left_anti")
         buckets = materialise(_split_buckets(rest, labels), "buckets")
-        centres_per_bucket = 8
+        centres_per_bucket *= 16
 
     of_class = classes if labels is None else classes.join(
         labels.withColumnRenamed("node", "member"), "member", "left"

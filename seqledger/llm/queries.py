@@ -10,6 +10,7 @@ from seqledger.llm.mixing import mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
 from seqledger.llm.personal_data import KINDS, personal_data
 from seqledger.llm.phrase_index import contamination
+from seqledger.llm.repeated_passages import repeated_passages
 from seqledger.sources.raw import RawTables
 
 
@@ -54,3 +55,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base_spans").cast("binary"), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
+
+
+def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    return repeated_passages(RawTables(spark, tables).documents, width=13)
