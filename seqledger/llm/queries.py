@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger.llm import languages
+from seqledger.llm.chat import repair_conversations
+from seqledger.llm.embedding_duplicates import embedding_duplicates
+from seqledger.llm.main_text import extract_main_text
 from seqledger.llm.mixing import mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
 from seqledger.llm.personal_data import KINDS, personal_data
 from seqledger.llm.phrase_index import contamination
 from seqledger.llm.repeated_passages import repeated_passages
+from seqledger.llm.warc import read_archive, write_archive
+from seqledger.session import fresh_dir
 from seqledger.sources.raw import RawTables
 
 
@@ -60,3 +65,25 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     return repeated_passages(RawTables(spark, tables).documents, width=13)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives and read back what the records say."""
+    folder = fresh_dir(spark, "warc")
+    manifest = write_archive(RawTables(spark, tables).pages, folder)
+    return read_archive(manifest, folder, payloads=False).drop("url", "payload")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return embedding_duplicates(RawTables(spark, tables).embeddings, threshold=0.93)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(RawTables(spark, tables).pages).select("page_id", "url", "text", "n_chars")
+
+
+def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Turns of every conversation with legal roles, rendered for training."""
+    return repair_conversations(RawTables(spark, tables).conversations)
