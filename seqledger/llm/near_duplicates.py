@@ -6,10 +6,12 @@
    its own, so sparse sets still give nearly independent values.
 2. Documents with equal sets form one class; only its smallest document goes on.
 3. Documents that agree on all bins of a band share a bucket. A bucket is compared as
-   stars, centres against all other members: one centre first, which joins most members of
-   a large group at once. Compared centres leave the bucket, joined members count as one,
-   and buckets that still hold several components get further stars, more in each round.
-   Rounds go on until no such bucket is left: nothing is capped.
+   stars, centres against all other members, so candidates grow with the bucket's size and
+   not with its square. The first centre is the member that shares most buckets with others:
+   in a group of copies that is the one they were made from, which joins the group at once.
+   Buckets that still hold several components get up to ``STARS`` further centres a round,
+   which covers every pair of the smaller ones; for larger ones rounds with other centres go
+   on until one finds no more link.
 4. A candidate becomes a link only if its full shingle sets are similar enough.
 
 Rows without text or words have no shingles and link with nothing.
@@ -30,6 +32,7 @@ from seqledger.llm.words import WHITE_SPACE, mix, signed, split_words, window_ha
 from seqledger.session import materialise
 
 BANDS, BAND_ROWS = 32, 4
+STARS = 8
 _BINS = BANDS * BAND_ROWS
 _WORDS = word_rules(WHITE_SPACE, lower_case=True)
 _PROBES = np.stack([np.random.default_rng(bin_).permutation(_BINS) for bin_ in range(_BINS)])
@@ -109,21 +112,29 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of_batches, SETS)
 
 
-def _centres(buckets: DataFrame, per_bucket: int) -> DataFrame:
-    """The smallest member of each of ``per_bucket`` slots of every bucket."""
-    slot = F.pmod(F.xxhash64("member"), F.lit(per_bucket))
+def _first_centres(buckets: DataFrame) -> DataFrame:
+    """The best connected member of every bucket."""
+    degrees = buckets.groupBy("member").agg(F.sum("n").alias("degree"))
+    return buckets.join(degrees, "member").groupBy("bucket").agg(
+        F.max(F.struct("degree", "member", "size", "component")).alias("centre")).select("bucket", "centre")
+
+
+def _more_centres(buckets: DataFrame, round_: int) -> DataFrame:
+    """All members of small buckets, and STARS members of larger ones that change by round."""
+    draw = F.xxhash64("member", F.lit(round_))
+    slot = F.when(F.col("n") <= STARS, F.col("member")).otherwise(F.pmod(draw, F.lit(STARS)))
     return buckets.groupBy("bucket", slot.alias("slot")).agg(
-        F.min(F.struct("member", "size", "component")).alias("centre")
-    ).select("bucket", "centre")
+        F.min(F.struct(draw.alias("draw"), "member", "size", "component")).alias("centre")).select("bucket", "centre")
 
 
-def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Members with their current component, of buckets that still hold several."""
-    labelled = buckets.drop("component").join(
+    labelled = buckets.drop("component", "n").join(
         labels.select(F.col("node").alias("member"), "component"), "member", "left"
     ).withColumn("component", F.coalesce("component", "member"))
-    several = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    return labelled.join(several.where("_low < _high").select("bucket"), "bucket").select("bucket", "member", "size", "component")
+    several = labelled.groupBy("bucket").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("n"))
+    return labelled.join(several.where("_low < _high").select("bucket", "n"), "bucket").select("bucket", "member", "size", "component", "n")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") -> DataFrame:
@@ -146,33 +157,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
     rows = members.select(
         F.explode("buckets").alias("bucket"), F.col("doc_id").alias("member"), F.col("n_shingles").alias("size")
     )
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = materialise(rows.join(shared, "bucket").withColumn("component", F.col("member")), "buckets")
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = materialise(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), width), "shingle-sets")
 
-    links = labels = None
-    refused = None
-    centres_per_bucket = 1
+    links = labels = refused = None
+    round_ = 0
     while not buckets.isEmpty():
-        centres = _centres(buckets, centres_per_bucket)
+        centres = _more_centres(buckets, round_) if round_ else _first_centres(buckets)
         pairs = buckets.join(centres, "bucket").where(
-            (F.col("centre.member") != F.col("member"))
-            & (F.col("centre.component") != F.col("component"))
+            (F.col("centre.component") != F.col("component"))
             & (F.least("size", "centre.size") * ratio.denominator >= F.greatest("size", "centre.size") * ratio.numerator)
         ).select(F.least("member", "centre.member").alias("a"), F.greatest("member", "centre.member").alias("b")).distinct()
         if refused is not None:
             pairs = pairs.join(refused, ["a", "b"], "left_anti")
         compared = materialise(_compare(pairs, sets, ratio), "compared")
-        new = compared.where("linked").select("a", "b")
-        refused = compared.where("not linked").select("a", "b") if refused is None else refused.unionByName(
-            compared.where("not linked").select("a", "b"))
-        links = new if links is None else links.unionByName(new)
-        if labels is None or not new.isEmpty():
-            labels = components(links)
-        rest = buckets.join(centres.select("bucket", F.col("centre.member").alias("member")), ["bucket", "member"], "left_anti")
-        buckets = materialise(_split_buckets(rest, labels), "buckets")
-        centres_per_bucket *= 16
+        found_links, no_links = compared.where("linked").select("a", "b"), compared.where("not linked").select("a", "b")
+        if round_ and found_links.isEmpty():
+            break
+        links = links.unionByName(found_links) if links else found_links
+        refused = refused.unionByName(no_links) if refused else no_links
+        labels = components(links)
+        buckets = materialise(_open_buckets(buckets, labels), "buckets")
+        round_ += 1
 
     of_class = classes if labels is None else classes.join(
         labels.withColumnRenamed("node", "member"), "member", "left"
