@@ -5,7 +5,8 @@ to a single task; one load (one run) may hold a large share of all rows. Here ro
 are range-partitioned on ``(group, order)`` so a large group spans many partitions,
 each partition is sorted, and a row's number is the count of its group's rows in
 earlier partitions (a small per-partition table) plus its position inside its own
-partition.
+partition. The partitioned rows are written to the shared folder first: counts and rows
+must come from one and the same partitioning, which two branches of a plan need not share.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqledger.session import materialise
+
 _ID = "_nr_id"
 _PART = "_nr_part"
 _POS = "_nr_pos"
@@ -47,12 +50,13 @@ def number_rows(
     base = df if group_cols else df.withColumn(_ALL, F.lit(0))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keys = [F.col(g) for g in groups] + order
-    tagged = (
+    tagged = materialise(
         base.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn(_ID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ID), 33))
-        .withColumn(_POS, F.col(_ID).bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn(_POS, F.col(_ID).bitwiseAND(F.lit((1 << 33) - 1))),
+        "numbered-rows",
     )
     chunks = tagged.groupBy(*groups, _PART).agg(
         F.count(F.lit(1)).alias(_CNT), F.min(_POS).alias(_FIRST)

@@ -259,7 +259,8 @@ def low_frequency_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def variant_caller_agreement(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return mutations.variant_caller_agreement(scans.scan_variants(raw.variant_calls), _clade_rows(raw))
+    clade_rows = mutations.nextclade_rows(raw.nextclade_calls, raw.run_files)
+    return mutations.variant_caller_agreement(scans.scan_variants(raw.variant_calls), clade_rows)
 
 
 def variant_profile_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +334,22 @@ def load_archive_store(
     return store.load_archive_store(_raw(spark, root), target, load_time)
 
 
+def load_named_runs(
+    spark: SparkSession,
+    root: str,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    runs: list[str] | None = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Load only ``runs`` (default: the one with the greatest name) into an archive; the raw
+    tables are cut to these runs before anything else."""
+    target = store.Store(spark, store_root or fresh_dir(spark, "archive-store"))
+    raw = _raw(spark, root)
+    if runs is None:
+        runs = [store.loaded_runs(raw, load_time).agg(F.max("run")).first()[0]]
+    return store.load_named_runs(raw, target, load_time, [run for run in runs if run is not None])
+
+
 def load_report_store(
     spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME, store_root: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ WITH v AS (SELECT run, grouping, folder, SAMPLE_ID AS SAMPLE,
 n AS (SELECT run, grouping, folder, SAMPLE,
              list_distinct(list(TRY_CAST(regexp_extract(tok, '([0-9]+)', 1) AS INTEGER)) FILTER (WHERE regexp_matches(tok, '[0-9]'))) AS ns
       FROM (SELECT run, grouping, folder, SAMPLE, unnest(CASE WHEN substitutions IS NULL THEN [NULL] ELSE string_split(substitutions, ',') END) AS tok
-            FROM (@nextclade_sample_rows@) y) t
+            FROM (@nextclade_rows@) y) t
       GROUP BY 1, 2, 3, 4)
 SELECT run, grouping, folder, SAMPLE,
        len(list_intersect(coalesce(vs, []), coalesce(ns, []))) AS both,

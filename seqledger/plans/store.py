@@ -26,6 +26,7 @@ from seqledger.functions import keys
 from seqledger.operators import eav, samples
 from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, STORE_TABLES, VARIANTS_TABLE
 from seqledger.sources import manifest
+from seqledger.sources.raw import RawTables, RunTables
 from seqledger.sources.scans import scan_variants
 
 EAV_SCHEMA = T.StructType(
@@ -85,7 +86,7 @@ def archive_cells(raw, load_time: datetime) -> StoreCells:
     sheet_once = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, F.lit(None).cast("long"))
     # Archive mode stores a full sheet copy under each load; the copies differ only in
     # FILE_ID. The load list has one row per run.
-    sheets = sheet_once.drop("FILE_ID").crossJoin(F.broadcast(runs.select("FILE_ID")))
+    sheets = sheet_once.drop("FILE_ID").crossJoin(runs.select("FILE_ID"))
     return StoreCells(
         analysis=eav.analysis_cells(rows, load_time),
         variants=eav.variant_cells(variants, load_time),
@@ -123,13 +124,17 @@ class Store:
         path = self.path(table)
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path).where("ROW_ID is not null")
 
-    def write(self, table: str, cells: DataFrame, replace_table: bool = False) -> None:
-        """Write cells partitioned by FILE_ID. Partitions of the FILE_IDs written are
-        replaced and others kept, unless ``replace_table`` replaces the whole table.
+    def write(self, table: str, cells: DataFrame, loads: DataFrame | None = None, replace_table: bool = False) -> None:
+        """Write cells partitioned by FILE_ID. Partitions of the FILE_IDs in ``loads`` are
+        replaced and others kept, unless ``replace_table`` replaces the whole table. Each load
+        also leaves a row without a ROW_ID, which readers skip: a load that no longer has any
+        cells replaces its earlier ones with that row alone.
         The rebalance hint lets adaptive execution split a large load across tasks
         while keeping few files per partition."""
+        if loads is not None:
+            cells = cells.unionByName(loads.select("FILE_ID").distinct(), allowMissingColumns=True)
         ordered = cells.select(*SCHEMAS[table].fieldNames()).hint("rebalance", "FILE_ID")
         writer = ordered.write.partitionBy("FILE_ID")
         if replace_table:
@@ -138,8 +143,10 @@ class Store:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
 
-    def write_side(self, name: str, df: DataFrame, partition: str = "run") -> None:
-        """Write a side output (rejects) partitioned by run, replacing those runs."""
+    def write_side(self, name: str, df: DataFrame, loads: DataFrame, partition: str = "run") -> None:
+        """Write a side output (rejects) partitioned by run, replacing the runs in ``loads``.
+        A run without rejects leaves one row that holds nothing but the run."""
+        df = df.unionByName(loads.select(partition).distinct().join(df.select(partition), partition, "left_anti"), allowMissingColumns=True)
         df.hint("rebalance", partition).write.partitionBy(partition).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(os.path.join(self.root, "_" + name))
@@ -164,28 +171,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_rejects(store: Store, raw) -> None:
-    store.write_side("sample_id_rejects", samples.sample_id_rejects(raw))
-    store.write_side("missing_input_files", manifest.missing_input_files(raw.run_files))
+def _write_rejects(store: Store, raw, loads: DataFrame) -> None:
+    store.write_side("sample_id_rejects", samples.sample_id_rejects(raw), loads)
+    store.write_side("missing_input_files", manifest.missing_input_files(raw.run_files), loads)
 
 
 def load_archive_store(raw, store: Store, load_time: datetime) -> DataFrame:
     """Load every run of ``raw`` into the store in archive mode and return one row per
     (FILE_ID, store_table) with the entities and cells stored for the loads."""
-    cells = archive_cells(raw, load_time)
-    for table, df in cells.by_table().items():
-        store.write(table, df)
-    _write_rejects(store, raw)
-    return store.summary(loaded_runs(raw, load_time))
+    loads = loaded_runs(raw, load_time)
+    for table, df in archive_cells(raw, load_time).by_table().items():
+        store.write(table, df, loads)
+    _write_rejects(store, raw, loads)
+    return store.summary(loads)
+
+
+def load_named_runs(raw: RawTables, store: Store, load_time: datetime, runs: list[str]) -> DataFrame:
+    """Load only ``runs`` in archive mode; all other loads stay as they are.
+
+    Leaves what a joint load of all runs would leave for these. Returns one row per run and
+    table with cells: ``run``, ``FILE_ID``, ``store_table``, ``entities``, ``cells`` and
+    ``filled`` (cells with a value). A name without such a run changes nothing."""
+    named = RunTables(raw, runs)
+    load_archive_store(named, store, load_time)
+    loads = loaded_runs(named, load_time)
+    counts = [
+        store.read(table).join(loads, "FILE_ID").groupBy("run", "FILE_ID").agg(
+            F.count_distinct("ROW_ID").alias("entities"), F.count(F.lit(1)).alias("cells"), F.count("ATTR_VAL").alias("filled")
+        ).select("run", "FILE_ID", F.lit(table).alias("store_table"), "entities", "cells", "filled")
+        for table in STORE_TABLES
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def load_report_store(raw, store: Store, load_time: datetime) -> DataFrame:
     """Load runs in report mode: analysis and variant partitions of the runs are
     replaced, the sheet table is replaced by the current sheets. Returns the summary
     for the loaded runs; the sheet table reports only its current FILE_ID."""
-    cells = report_cells(raw, load_time)
-    store.write(ANALYSIS_TABLE, cells.analysis)
-    store.write(VARIANTS_TABLE, cells.variants)
+    cells, loads = report_cells(raw, load_time), loaded_runs(raw, load_time)
+    store.write(ANALYSIS_TABLE, cells.analysis, loads)
+    store.write(VARIANTS_TABLE, cells.variants, loads)
     store.write(SHEETS_TABLE, cells.sheets, replace_table=True)
-    _write_rejects(store, raw)
-    return store.summary(loaded_runs(raw, load_time))
+    _write_rejects(store, raw, loads)
+    return store.summary(loads)

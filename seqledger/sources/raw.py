@@ -70,3 +70,15 @@ class ListedTables:
         if name.startswith("_") or name in ("base",):
             raise AttributeError(name)
         return self.table(name)
+
+
+class RunTables(RawTables):
+    """Raw tables cut to the named runs; sheets (no ``path``) stay whole."""
+
+    def __init__(self, base: RawTables, runs: list[str]):
+        super().__init__(base.spark, base.root)
+        self.runs = runs
+
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        return df.where(paths.data_run(F.col("path")).isin(self.runs)) if "path" in df.columns else df
