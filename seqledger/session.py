@@ -24,6 +24,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app: str = "seqledger", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs assume (AQE with skew-join splitting,
@@ -60,8 +62,14 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
     Cuts the lineage where every executor can read the result, so a lost executor costs
-    no recomputation, and gives the planner true sizes."""
+    no recomputation, and gives the planner true sizes. Spark drops the shuffle files of the
+    write as soon as it is done: nothing reads them again."""
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

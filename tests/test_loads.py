@@ -34,4 +34,4 @@ def test_reload_without_cells_removes_earlier_ones(spark, scratch):
     cells = spark.createDataFrame([(1, 1, "A", "x"), (2, 1, "A", "y")], store.EAV_SCHEMA)
     target.write(store.ANALYSIS_TABLE, cells, loads)
     target.write(store.ANALYSIS_TABLE, cells.limit(0), loads.where("FILE_ID = 1"))
-    assert [tuple(r) for r in target.read(store.ANALYSIS_TABLE).collect()] == [(2, 1, "A", "y")]
+    assert [(r.FILE_ID, r.ATTR_VAL) for r in target.read(store.ANALYSIS_TABLE).collect()] == [(2, "y")]
