@@ -222,14 +222,16 @@ def repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     firsts = profiles.join(classes.select(F.col("first_doc").alias("doc_id"), *same_words), ["doc_id", *same_words], "left_semi")
     symbols = firsts.select("doc_id", F.explode("symbols").alias("symbol"))
     shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
-    suspects = symbols.join(shared.select("symbol"), "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
+    suspects = materialise(
+        symbols.join(shared.select("symbol"), "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared")), "shared-symbols")
     survivors = materialise(
         docs.join(suspects, "doc_id").select("doc_id", "text", "shared").mapInArrow(
             _surviving(width), "doc_id long, windows array<long>, starts array<int>"), "survivors")
     windows = survivors.select("doc_id", F.explode(F.arrays_zip("windows", "starts")).alias("w")).select(
         "doc_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
     origins = windows.groupBy("window").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
-    repeats = windows.join(origins, "window").where("_low < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    repeats = materialise(
+        windows.join(origins, "window").where("_low < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeats")
     cut = materialise(
         docs.join(repeats, "doc_id").select("doc_id", "text", "starts").mapInArrow(
             _cut(width), "_doc long, _removed long, _sha256 string"), "cut").dropDuplicates(["_doc"])
