@@ -9,9 +9,9 @@
    stars, centres against all other members, so candidates grow with the bucket's size and
    not with its square. The first centre is the member that shares most buckets with others:
    in a group of copies that is the one they were made from, which joins the group at once.
-   Buckets that still hold several components get up to ``STARS`` further centres a round,
-   which covers every pair of the smaller ones; for larger ones rounds with other centres go
-   on until one finds no more link.
+   Of buckets that still hold several components, those of up to ``SMALL_BUCKET`` members are
+   compared with every member as a centre. Larger ones get ``STARS`` other centres a round,
+   until a round finds no more link.
 4. A candidate becomes a link only if its full shingle sets are similar enough.
 
 Rows without text or words have no shingles and link with nothing.
@@ -32,7 +32,7 @@ from seqledger.llm.words import WHITE_SPACE, mix, signed, split_words, window_ha
 from seqledger.session import materialise
 
 BANDS, BAND_ROWS = 32, 4
-STARS = 8
+STARS, SMALL_BUCKET = 3, 8
 _BINS = BANDS * BAND_ROWS
 _WORDS = word_rules(WHITE_SPACE, lower_case=True)
 _PROBES = np.stack([np.random.default_rng(bin_).permutation(_BINS) for bin_ in range(_BINS)])
@@ -122,7 +122,7 @@ def _first_centres(buckets: DataFrame) -> DataFrame:
 def _more_centres(buckets: DataFrame, round_: int) -> DataFrame:
     """All members of small buckets, and STARS members of larger ones that change by round."""
     draw = F.xxhash64("member", F.lit(round_))
-    slot = F.when(F.col("n") <= STARS, F.col("member")).otherwise(F.pmod(draw, F.lit(STARS)))
+    slot = F.when(F.col("n") <= SMALL_BUCKET, F.col("member")).otherwise(F.pmod(draw, F.lit(STARS)))
     return buckets.groupBy("bucket", slot.alias("slot")).agg(
         F.min(F.struct(draw.alias("draw"), "member", "size", "component")).alias("centre")).select("bucket", "centre")
 

@@ -140,28 +140,29 @@ def _tagged(texts: list[str], model: tagger.Tagger) -> Iterator[tuple[int, Span]
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     lengths = np.array([len(text) for text in texts])
     first = np.concatenate([[0], np.cumsum(lengths)])
-    characters = np.append(tagger.character_classes(codes), np.uint8(tagger.PADDING))
+    characters = tagger.character_classes(codes)
     step = WINDOW - OVERLAP
     per_text = np.where(lengths > 0, np.maximum(1, -(-(lengths - OVERLAP) // step)), 0)
     text = np.repeat(np.arange(len(texts)), per_text)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     starts, ends = first[text] + nth * step, first[text + 1]
-    own_from = np.where(nth > 0, OVERLAP // 2, 0)
+    own_from = np.where(nth > 0, OVERLAP // 2, 0).astype(np.int32)
     own_to = np.where(nth + 1 < per_text[text], WINDOW - OVERLAP // 2, WINDOW)
     # Where tag 0 leads by more than this, a character only weakens a stretch of other tags.
     lead = max(0.0, float(model.transitions[1:, 1:].max() - model.transitions[0, 0]))
     places, scores = [], []
-    time = np.arange(WINDOW)[:, None]
+    time = np.arange(WINDOW, dtype=np.int32)[:, None]
     for begin in range(0, len(starts), _TASK_WINDOWS):
         part = slice(begin, begin + _TASK_WINDOWS)
-        at = starts[part] + time
-        inside = at < ends[part]
-        emissions = model.emissions(characters[np.where(inside, at, len(codes))])
-        owned = inside & (time >= own_from[part]) & (time < own_to[part])
+        windows = np.full((len(starts[part]), WINDOW), tagger.PADDING, np.uint8)
+        for row, start, end in zip(windows, starts[part].tolist(), np.minimum(ends[part], starts[part] + WINDOW).tolist(), strict=True):
+            row[: end - start] = characters[start:end]
+        emissions = model.emissions(windows.T)
+        owned = (time >= own_from[part]) & (time < np.minimum(own_to[part], ends[part] - starts[part]))
         hot = owned & (emissions[:, 1:].max(axis=1) - emissions[:, 0] > -lead)
         near = _widen(hot) & owned
         t, w = np.nonzero(near)
-        places.append(at[t, w])
+        places.append(starts[part][w] + t)
         scores.append(emissions[t, :, w])
     if not places:
         return

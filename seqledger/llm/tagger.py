@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-HIDDEN, DEPTH = 6, 6
+HIDDEN, DEPTH = 5, 4
 CLASSES = 130
 _SIZE = HIDDEN + DEPTH + 1
 
@@ -40,8 +40,10 @@ class Tagger(NamedTuple):
 
 
 def _emit(output: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (output[:, :HIDDEN] @ left[1:, :HIDDEN]
-            + output[:, HIDDEN:-1] @ right[1:, :HIDDEN][::-1] + output[:, -1:])
+    scores = output[:, :HIDDEN] @ left[1:, :HIDDEN]
+    scores += output[:, HIDDEN:-1] @ right[1:, :HIDDEN][::-1]
+    scores += output[:, -1:]
+    return scores
 
 
 def _read(cell: np.ndarray, embedding: np.ndarray, windows: np.ndarray, keep: bool = False):
@@ -50,8 +52,9 @@ def _read(cell: np.ndarray, embedding: np.ndarray, windows: np.ndarray, keep: bo
     gates and states for training."""
     time, count = windows.shape
     inputs = np.empty((time + 1, _SIZE, count), np.float32)
-    for k in range(DEPTH):
-        inputs[:-1, HIDDEN + k] = np.take(embedding[:, k], windows)
+    columns = np.ascontiguousarray(embedding.T)
+    for t in range(time):
+        np.take(columns, windows[t], axis=1, out=inputs[t, HIDDEN:-1], mode="clip")
     inputs[:, -1] = 1
     inputs[0, :HIDDEN] = 0
     state, gates, states = np.zeros((HIDDEN, count), np.float32), [], []
@@ -147,11 +150,16 @@ def worth_decoding(emissions: np.ndarray, transitions: np.ndarray, begins: np.nd
     """Which runs of emissions (time, tags), starting at ``begins``, can hold another tag than 0.
 
     A stretch of other tags has to pay for entering and leaving it with what its characters
-    gain over tag 0, so a run whose gains cannot add up to that is all 0."""
+    gain over tag 0, so a run without such a stretch is all 0. The best stretch of a run ends
+    where the running sum of gains lies highest above its lowest value so far."""
     within = transitions[1:, 1:].max() - transitions[0, 0]
     border = 2 * transitions[0, 0] - transitions[0, 1:].max() - transitions[1:, 0].max() + within
-    gains = np.maximum(emissions[:, 1:].max(axis=1) - emissions[:, 0] + within, 0)
-    return np.add.reduceat(gains, begins) >= border
+    gains = (emissions[:, 1:].max(axis=1) - emissions[:, 0] + within).astype(np.float64)
+    sums = np.cumsum(gains)
+    # Each run starts below all sums before it, which keeps the lowest values of runs apart.
+    run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(gains))))
+    sums -= (sums - gains)[begins][run] + run * (1 + np.abs(gains).sum())
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), begins) >= border
 
 
 def best_path(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
