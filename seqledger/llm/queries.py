@@ -57,8 +57,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts and digest of the fixed patterns' spans, and
     all spans including those the tagger adds."""
     found = personal_data(RawTables(spark, tables).documents.select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed("base_spans").cast("binary"), 256).alias("base_sha256"),
+    count = lambda kind: F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed("base_spans").cast("binary"), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
 
 
