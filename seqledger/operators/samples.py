@@ -131,6 +131,13 @@ def joined_analysis(raw) -> DataFrame:
     return joined.withColumn("folder", folder).withColumn("SAMPLE_ID", keys.normalize_sample_id(F.col("SAMPLE")))
 
 
+def measured_samples(raw) -> DataFrame:
+    """Run and sample ID of every sample with metrics. Only analyses with metrics carry
+    their run, so this is enough to find the run to report, without any call."""
+    metrics = sample_metrics(raw.cleaning_metrics, raw.alignment_metrics, raw.snp_metrics, raw.run_files)
+    return metrics.select("run", "CGS_Number", keys.normalize_sample_id(F.col("SAMPLE")).alias("SAMPLE_ID"))
+
+
 def analysis_rows(raw) -> DataFrame:
     """One row per joined analysis with its sample ID; unmappable names excluded."""
     joined = joined_analysis(raw)

@@ -12,6 +12,7 @@ load IDs; pass ``load_time`` to stamp a real load.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from seqledger.functions import keys
 from seqledger.operators import classifier, eav, reports, samples
 from seqledger.plans import audits, clusters, exports, lineages, mutations, store
-from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, VARIANT_COLUMNS
+from seqledger.schema import ANALYSIS_TABLE, ASSIGNED_HEADERS, METADATA_HEADERS, SHEETS_TABLE, STUDY_HEADERS, VARIANT_COLUMNS
 from seqledger.session import fresh_dir, shared_dir
 from seqledger.sources import manifest, scans
-from seqledger.sources.raw import RawTables
+from seqledger.sources.raw import RawTables, RunTables
 
 DEFAULT_LOAD_TIME = datetime(2021, 11, 18, 9, 5, 1)
 
@@ -362,19 +363,15 @@ def load_report_store(
 
 def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Store cells derived in this job, written once to the shared folder (what a
-    store on disk would hold) so choosing the run and reporting do not derive them twice."""
+    store on disk would hold): a report reads them more than once."""
     shared_dir(spark)
     return df.checkpoint()
 
 
-def latest_matched_run(analysis_cells: DataFrame, sheet_cells: DataFrame) -> str | None:
-    """The greatest run whose analysed samples have at least one sheet row."""
-    ids = sheet_cells.where(F.col("ATTR_ID") == "SAMPLE_ID").select(F.col("ATTR_VAL").alias("SAMPLE_ID"))
-    entity = ["FILE_ID", "ROW_ID"]
-    sample = analysis_cells.where(F.col("ATTR_ID") == "SAMPLE_ID").select(*entity, F.col("ATTR_VAL").alias("SAMPLE_ID"))
-    run = analysis_cells.where(F.col("ATTR_ID") == "CGS_Number").select(*entity, F.col("ATTR_VAL").alias("run"))
-    matched = sample.join(ids.distinct(), "SAMPLE_ID", "left_semi").join(run, entity)
-    return matched.agg(F.max("run")).first()[0]
+def latest_matched_run(measured: DataFrame, *sheets: DataFrame) -> str | None:
+    """The greatest run whose measured samples have at least one sheet row."""
+    ids = reduce(DataFrame.unionByName, [sheet.select("SAMPLE_ID") for sheet in sheets])
+    return measured.join(ids, "SAMPLE_ID", "left_semi").agg(F.max("CGS_Number")).first()[0]
 
 
 def surveillance_report(
@@ -387,11 +384,16 @@ def surveillance_report(
 ) -> DataFrame:
     """The surveillance report of one run over a report-mode load, exported as
     ``PRELIMINARY_REPORT_<yyyymmdd>_<run>.csv``. Without ``run``, the latest run
-    whose samples appear in the lab sheets is reported."""
-    cells = store.report_cells(_raw(spark, root), load_time)
-    analysis, sheets = _materialised(spark, cells.analysis), _materialised(spark, cells.sheets)
+    whose samples appear in the lab sheets is reported. The raw tables are cut to the run
+    before anything is joined."""
+    raw = _raw(spark, root)
     if run is None:
-        run = latest_matched_run(analysis, sheets) or ""
+        run = latest_matched_run(
+            store.report_rows(raw, samples.measured_samples(raw), load_time),
+            eav.sheet_rows(raw.metadata_sheet, METADATA_HEADERS), eav.sheet_rows(raw.assigned_sheet, ASSIGNED_HEADERS),
+        ) or ""
+    cells = store.report_cells(RunTables(raw, [run]), load_time)
+    analysis, sheets = _materialised(spark, cells.analysis), _materialised(spark, cells.sheets)
     report = reports.build_report(analysis, sheets, reports.SURVEILLANCE, run)
     out = out_dir or fresh_dir(spark, "surveillance-report")
     when = report_date or datetime.now(timezone.utc)
@@ -446,10 +448,11 @@ def study_report(
 ) -> DataFrame:
     """The study report of one run, with the study's sample sheet as its metadata.
     Without ``run``, the latest run whose samples appear in the study sheet."""
-    analysis, sheet = study_cells(_raw(spark, root), load_time)
-    analysis, sheet = _materialised(spark, analysis), _materialised(spark, sheet)
+    raw = _raw(spark, root)
     if run is None:
-        run = latest_matched_run(analysis, sheet) or ""
+        run = latest_matched_run(samples.measured_samples(raw), eav.sheet_rows(raw.study_sheet, STUDY_HEADERS)) or ""
+    analysis, sheet = study_cells(RunTables(raw, [run]), load_time)
+    analysis, sheet = _materialised(spark, analysis), _materialised(spark, sheet)
     report = reports.build_report(analysis, sheet, reports.STUDY, run)
     out = out_dir or fresh_dir(spark, "study-report")
     when = report_date or datetime.now(timezone.utc)

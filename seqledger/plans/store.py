@@ -94,16 +94,20 @@ def archive_cells(raw, load_time: datetime) -> StoreCells:
     )
 
 
+def report_rows(raw, analysis: DataFrame, load_time: datetime) -> DataFrame:
+    """Rows of ``analysis`` from loaded runs, each once per genome file of its sample."""
+    rows = _of_runs(analysis, loaded_runs(raw, load_time))
+    return samples.analysis_rows_with_fasta(rows, manifest.fasta_manifest(raw.run_files))
+
+
 def report_cells(raw, load_time: datetime) -> StoreCells:
     """Store cells of a report-mode load: analyses joined to genome paths, and one
     sheet copy under the greatest FILE_ID of the runs loaded."""
     runs = loaded_runs(raw, load_time)
-    rows = _of_runs(samples.analysis_rows(raw), runs)
-    with_fasta = samples.analysis_rows_with_fasta(rows, manifest.fasta_manifest(raw.run_files))
     variants = _of_runs(scan_variants(raw.variant_calls), runs)
     sheets = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, current_load_id(raw, load_time))
     return StoreCells(
-        analysis=eav.analysis_cells(with_fasta, load_time, with_fasta=True),
+        analysis=eav.analysis_cells(report_rows(raw, samples.analysis_rows(raw), load_time), load_time, with_fasta=True),
         variants=eav.variant_cells(variants, load_time),
         sheets=sheets.select(*eav.EAV_COLUMNS),
     )

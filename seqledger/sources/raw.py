@@ -73,7 +73,7 @@ class ListedTables:
 
 
 class RunTables(RawTables):
-    """Raw tables cut to the named runs; sheets (no ``path``) stay whole."""
+    """Raw tables cut to the named runs, genome files included; sheets (no ``path``) stay whole."""
 
     def __init__(self, base: RawTables, runs: list[str]):
         super().__init__(base.spark, base.root)
@@ -81,4 +81,6 @@ class RunTables(RawTables):
 
     def table(self, name: str) -> DataFrame:
         df = super().table(name)
-        return df.where(paths.data_run(F.col("path")).isin(self.runs)) if "path" in df.columns else df
+        if "path" not in df.columns:
+            return df
+        return df.where(F.coalesce(paths.data_run(F.col("path")), paths.genome_run(F.col("path"))).isin(self.runs))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from seqledger.operators.numbering import number_rows
 from seqledger.plans import jobs, store
+from seqledger.streaming import lineage_counts
 
 
 def test_numbers_are_complete_when_partitions_are_coalesced(spark):
@@ -35,3 +36,20 @@ def test_reload_without_cells_removes_earlier_ones(spark, scratch):
     target.write(store.ANALYSIS_TABLE, cells, loads)
     target.write(store.ANALYSIS_TABLE, cells.limit(0), loads.where("FILE_ID = 1"))
     assert [(r.FILE_ID, r.ATTR_VAL) for r in target.read(store.ANALYSIS_TABLE).collect()] == [(2, "y")]
+
+
+def test_report_of_one_run_equals_its_part_of_all_reports(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    every = jobs.surveillance_report_all_runs(spark, root, out_dir=f"{scratch}/all")
+    runs = [r.run for r in every.select("run").distinct().collect()]
+    assert runs
+    for run in runs:
+        one = jobs.surveillance_report(spark, root, run=run, out_dir=f"{scratch}/{run}")
+        part = every.where(F.col("run") == run).select(one.columns)
+        assert one.count() == part.count() and one.exceptAll(part).isEmpty()
+
+
+def test_counts_keep_run_names_that_look_like_numbers(spark, scratch):
+    rows = spark.createDataFrame([("000123", "B.1", 2)], "run string, lineage string, samples long")
+    rows.write.partitionBy("run").parquet(lineage_counts.counts_path(scratch))
+    assert [tuple(r) for r in lineage_counts.read_counts(spark, scratch).collect()] == [("000123", "B.1", 2)]
