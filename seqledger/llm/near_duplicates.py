@@ -5,14 +5,14 @@
    for all bins). An empty bin takes the minimum of another bin, found by a probe order of
    its own, so sparse sets still give nearly independent values.
 2. Documents with equal sets form one class; only its smallest document goes on.
-3. Documents that agree on all bins of a band share a bucket. A bucket is compared as
-   stars, centres against all other members, so candidates grow with the bucket's size and
-   not with its square. The first centre is the member that shares most buckets with others:
-   in a group of copies that is the one they were made from, which joins the group at once.
-   Of buckets that still hold several components, those of up to ``SMALL_BUCKET`` members are
-   compared with every member as a centre. Larger ones get ``STARS`` other centres a round,
-   until a round finds no more link.
-4. A candidate becomes a link only if its full shingle sets are similar enough.
+3. Documents that agree on all bins of a band share a bucket. Each bucket is compared as a
+   star, one centre against all other members, so candidates grow with the bucket's size and
+   not with its square. The centre is the member that shares most buckets with others: in a
+   group of copies that is the one they were made from, which joins the group at once.
+4. Stars miss members that resemble each other but not the centre. So the members of all
+   buckets that still hold several components are joined on the rarest shingles of their
+   sets. Similar sets always share one of these, so this finds every pair that is left.
+5. A candidate becomes a link only if its full shingle sets are similar enough.
 
 Rows without text or words have no shingles and link with nothing.
 """
@@ -32,7 +32,8 @@ from seqledger.llm.words import WHITE_SPACE, mix, signed, split_words, window_ha
 from seqledger.session import materialise
 
 BANDS, BAND_ROWS = 32, 4
-STARS, SMALL_BUCKET = 3, 8
+#: Shingles read to learn which ones are frequent.
+FREQUENCY_SAMPLE = 1 << 21
 _BINS = BANDS * BAND_ROWS
 _WORDS = word_rules(WHITE_SPACE, lower_case=True)
 _PROBES = np.stack([np.random.default_rng(bin_).permutation(_BINS) for bin_ in range(_BINS)])
@@ -41,6 +42,7 @@ _BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_mix long, buckets array<long>"
 SETS = "doc_id long, shingles array<long>"
+RAREST = "shingle long, member long, component long, size int, place int"
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -112,29 +114,83 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of_batches, SETS)
 
 
-def _first_centres(buckets: DataFrame) -> DataFrame:
+def _centres(buckets: DataFrame) -> DataFrame:
     """The best connected member of every bucket."""
     degrees = buckets.groupBy("member").agg(F.sum("n").alias("degree"))
     return buckets.join(degrees, "member").groupBy("bucket").agg(
-        F.max(F.struct("degree", "member", "size", "component")).alias("centre")).select("bucket", "centre")
+        F.max(F.struct("degree", "member", "size")).alias("centre")).select("bucket", "centre")
 
 
-def _more_centres(buckets: DataFrame, round_: int) -> DataFrame:
-    """All members of small buckets, and STARS members of larger ones that change by round."""
-    draw = F.xxhash64("member", F.lit(round_))
-    slot = F.when(F.col("n") <= SMALL_BUCKET, F.col("member")).otherwise(F.pmod(draw, F.lit(STARS)))
-    return buckets.groupBy("bucket", slot.alias("slot")).agg(
-        F.min(F.struct(draw.alias("draw"), "member", "size", "component")).alias("centre")).select("bucket", "centre")
+def _star_pairs(buckets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pairs of a centre and a member of its bucket with sets of similar size."""
+    return buckets.join(_centres(buckets), "bucket").where(
+        (F.col("centre.member") != F.col("member"))
+        & (F.least("size", "centre.size") * ratio.denominator >= F.greatest("size", "centre.size") * ratio.numerator)
+    ).select(F.least("member", "centre.member").alias("a"), F.greatest("member", "centre.member").alias("b")).distinct()
 
 
-def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members with their current component, of buckets that still hold several."""
-    labelled = buckets.drop("component", "n").join(
-        labels.select(F.col("node").alias("member"), "component"), "member", "left"
+def _open_members(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their component, of buckets that hold several components."""
+    labelled = buckets.select("bucket", "member").join(
+        labels.withColumnRenamed("node", "member"), "member", "left"
     ).withColumn("component", F.coalesce("component", "member"))
-    several = labelled.groupBy("bucket").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("n"))
-    return labelled.join(several.where("_low < _high").select("bucket", "n"), "bucket").select("bucket", "member", "size", "component", "n")
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    return labelled.join(several, "bucket", "left_semi").select("member", "component").distinct()
+
+
+def _frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several sets of a bounded sample hold, sorted, and in how many."""
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 1
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(total)) < FREQUENCY_SAMPLE
+    counts = sets.where(drawn).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.where("n > 1").toArrow()
+    shingles, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The shingles of each set of which similar sets share at least one.
+
+    With all sets in one order of shingles, two sets that share ``ratio`` of their union meet
+    within the first 1 - ``ratio`` of each. Any order finds all pairs; with frequent shingles
+    last, few others meet. ``sets`` has ``doc_id``, ``component`` and ``shingles``."""
+    frequent = sets.sparkSession.sparkContext.broadcast(_frequent_shingles(sets))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = frequent.value
+        for batch in batches:
+            for member, component, row in zip(*batch.columns, strict=True):
+                hashes = row.values.to_numpy().view(np.uint64)
+                ranks = np.zeros(len(hashes), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    ranks = np.where(known[at] == hashes, counts[at], 0)
+                needed = -(-len(hashes) * ratio.numerator // ratio.denominator)
+                first = hashes[np.lexsort((hashes, ranks))[: len(hashes) - needed + 1]]
+                same = lambda value, kind: pa.array(np.full(len(first), value), kind)
+                yield pa.RecordBatch.from_arrays(
+                    [signed(first), same(member.as_py(), pa.int64()), same(component.as_py(), pa.int64()),
+                     same(len(hashes), pa.int32()), pa.array(np.arange(len(first), dtype=np.int32))],
+                    names=["shingle", "member", "component", "size", "place"])
+
+    return sets.select("doc_id", "component", "shingles").mapInArrow(of_batches, RAREST)
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """All pairs from different components of ``members`` whose sets can be similar enough."""
+    open_sets = materialise(
+        sets.where(F.size("shingles") > 0).join(members.withColumnRenamed("member", "doc_id"), "doc_id"), "open-sets")
+    rarest = materialise(_rarest_shingles(open_sets, ratio), "rarest-shingles")
+    several = rarest.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    rows = materialise(rarest.join(several.select("shingle"), "shingle"), "shared-shingles")
+    a, b = rows.alias("a"), rows.alias("b")
+    # What two sets can share from their first common shingle on.
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.member") < F.col("b.member"))
+                  & (F.col("a.component") != F.col("b.component"))
+                  & (most * (ratio.numerator + ratio.denominator) >= (F.col("a.size") + F.col("b.size")) * ratio.numerator)
+                  ).select(F.col("a.member").alias("a"), F.col("b.member").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") -> DataFrame:
@@ -158,29 +214,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
         F.explode("buckets").alias("bucket"), F.col("doc_id").alias("member"), F.col("n_shingles").alias("size")
     )
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = materialise(rows.join(shared, "bucket").withColumn("component", F.col("member")), "buckets")
+    buckets = materialise(rows.join(shared, "bucket"), "buckets")
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = materialise(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), width), "shingle-sets")
 
-    links = labels = refused = None
-    round_ = 0
-    while not buckets.isEmpty():
-        centres = _more_centres(buckets, round_) if round_ else _first_centres(buckets)
-        pairs = buckets.join(centres, "bucket").where(
-            (F.col("centre.component") != F.col("component"))
-            & (F.least("size", "centre.size") * ratio.denominator >= F.greatest("size", "centre.size") * ratio.numerator)
-        ).select(F.least("member", "centre.member").alias("a"), F.greatest("member", "centre.member").alias("b")).distinct()
-        if refused is not None:
-            pairs = pairs.join(refused, ["a", "b"], "left_anti")
-        compared = materialise(_compare(pairs, sets, ratio), "compared")
-        found_links, no_links = compared.where("linked").select("a", "b"), compared.where("not linked").select("a", "b")
-        if round_ and found_links.isEmpty():
-            break
-        links = links.unionByName(found_links) if links else found_links
-        refused = refused.unionByName(no_links) if refused else no_links
-        labels = components(links)
-        buckets = materialise(_open_buckets(buckets, labels), "buckets")
-        round_ += 1
+    labels = None
+    if not buckets.isEmpty():
+        stars = materialise(_compare(_star_pairs(buckets, ratio), sets, ratio), "compared")
+        links = stars.where("linked").select("a", "b")
+        pairs = _remaining_pairs(_open_members(buckets, components(links)), sets, ratio).join(stars, ["a", "b"], "left_anti")
+        rest = materialise(_compare(pairs, sets, ratio), "compared")
+        labels = components(links.unionByName(rest.where("linked").select("a", "b")))
 
     of_class = classes if labels is None else classes.join(
         labels.withColumnRenamed("node", "member"), "member", "left"

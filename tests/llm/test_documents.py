@@ -6,7 +6,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from seqledger.llm import near_duplicates as near_duplicates_module
 from seqledger.llm.main_text import main_text
 from seqledger.llm.mixing import mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
@@ -44,24 +46,33 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, size long").repartition(5)
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_equal_brute_force(docs, texts, width):
+def _near_groups(texts: dict[int, str | None], width: int) -> dict[int, tuple[int, int, bool]]:
+    """Number of shingles, smallest linked document and whether it is kept, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets[i] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                both = len(sets[a] & sets[b])
-                if sets[a] and 100 * both >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in texts):
-            break
+    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in texts}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_equal_brute_force(docs, texts, width):
     found = near_duplicates(docs, width=width).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _near_groups(texts, width)
+
+
+def test_near_duplicates_in_one_large_bucket(docs, texts, monkeypatch):
+    """With all documents in the same bucket, most pairs resemble no centre."""
+    signatures = near_duplicates_module.signatures
+    monkeypatch.setattr(near_duplicates_module, "signatures", lambda *given: signatures(*given).withColumn("buckets", F.array(F.lit(1).cast("long"))))
+    found = near_duplicates(docs, width=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _near_groups(texts, 2)
 
 
 def test_repeated_passages_equal_brute_force(docs, texts):
