@@ -3,8 +3,8 @@
 Every source gets a word budget from its weight. A budget above the source's size repeats
 the whole source; what remains is a subset-sum problem. Documents of equal length are
 interchangeable, so the fit works on counts by exact length: most of the budget is spread
-over all lengths in proportion, and a bounded-knapsack table over the lengths still free
-finds the counts that fill the rest. Then that many documents of each length are picked in
+over all lengths in proportion, and a bounded-knapsack table over the lengths still free, in
+seeded order, finds the counts that fill the rest. So documents of every length can enter. Then that many documents of each length are picked in
 the order of a seeded hash.
 """
 
@@ -52,22 +52,30 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_cop
         *sizes.columns, "target")
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 17) -> np.ndarray:
     """How many documents of each length to take so their words sum to ``budget``, or to
-    the nearest sum below it that the search finds."""
+    the nearest sum below it that the search finds. ``lengths`` are distinct and ascending."""
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = (counts * (max(0, budget - _TABLE // 2) / total)).astype(np.int64)
+    rng = np.random.default_rng(seed)
+    # Remainders carry over from length to length, so lengths with few documents get their share.
+    upto = np.floor(np.cumsum(counts) * (max(0, budget - _TABLE // 2) / total) + rng.random()).astype(np.int64)
+    taken = np.minimum(np.diff(upto, prepend=0), counts)
     rest = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable"):
+    order = rng.permutation(len(lengths))
+    for i in order:
+        fewer = min(int(taken[i]), -(min(0, rest) // int(lengths[i])))
+        taken[i] -= fewer
+        rest += fewer * int(lengths[i])
+    for i in order:
         extra = min(int(counts[i] - taken[i]), max(0, rest - _TABLE // 2) // int(lengths[i]))
         taken[i] += extra
         rest -= extra * int(lengths[i])
     # reachable[k]: sums of the first k choices, one bit per number of words up to the rest.
     chunks, reachable = [], [1]
     room = (1 << (rest + 1)) - 1
-    for i in np.argsort(lengths, kind="stable"):
+    for i in order:
         free = min(int(counts[i] - taken[i]), rest // int(lengths[i]))
         size = 1
         while free > 0 and not reachable[-1] >> rest & 1:
@@ -83,11 +91,12 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Copies that all documents of a length get, and how many get one more."""
+    rows = rows.sort_values("size")
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     whole, rest = divmod(round(target), size)
-    picked = fit_counts(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), rest)
+    picked = fit_counts(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), rest, seed)
     return rows[["source", "size"]].assign(copies=whole, picked=picked)
 
 
@@ -133,7 +142,7 @@ def mix_sources(
     with_target = lengths.where("size > 0").join(wanted, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     kind = dict(docs.dtypes)["source"]
     plan = materialise(
-        with_target.groupBy("source").applyInPandas(_fit_source, f"source {kind}, size long, copies long, picked long"), "mix-plan")
+        with_target.groupBy("source").applyInPandas(lambda rows: _fit_source(rows, seed), f"source {kind}, size long, copies long, picked long"), "mix-plan")
     chosen = _picked(counted, plan)
     return chosen.join(wanted.withColumnRenamed("_source", "_of"), F.col("source").eqNullSafe(F.col("_of")), "left").select(
         "doc_id", "source", "size", "source_size", "target", "copies")

@@ -5,12 +5,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from seqledger.llm import near_duplicates as near_duplicates_module
 from seqledger.llm.main_text import main_text
-from seqledger.llm.mixing import mix_sources
+from seqledger.llm.mixing import fit_counts, mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
 from seqledger.llm.phrase_index import contamination
 from seqledger.llm.repeated_passages import repeated_passages
@@ -119,6 +120,15 @@ def test_mix_meets_targets_and_repeats(docs):
     assert sorted(rows, key=str) == sorted(mix_sources(docs).collect(), key=str)
 
 
+def test_mix_reaches_every_length():
+    lengths = np.arange(20, 820, 2)
+    counts = np.ones_like(lengths)
+    picked = [fit_counts(lengths, counts, int(lengths.sum()) * 2 // 5, seed) for seed in range(40)]
+    assert all((taken * lengths).sum() == lengths.sum() * 2 // 5 and (taken <= counts).all() and (taken >= 0).all() for taken in picked)
+    often = np.mean(picked, axis=0)
+    assert often.min() > 0 and all(0.25 < part.mean() < 0.55 for part in np.array_split(often, 8))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
