@@ -6,14 +6,15 @@ sits in few paths with long, punctuated blocks, while menus and notes have short
 ratios are smoothed along the page and multiplied; paths above a share of the page's best are
 content. Headings and short lines beside them, in the same container, belong to the article
 too. Elements whose tag, role or class says what they are (menus, footers, adverts, forms,
-comments and the like) never count.
+comments and the like) never count. Class names also describe layout, as in ``has-sidebar``, so
+they say nothing about an element, or in all on a page, that holds most of the running text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,6 +41,10 @@ _BOILERPLATE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Marks an element with a listed word as a whole name (``ad``, not ``has-ad``).
+_PLAIN = "*"
+#: Adverts and comments can be longer than the article; only around the page's headline do these mean nothing.
+_PLAIN_WORDS = {_PLAIN, "comment", "comments", "disqus"}
 _PUNCTUATION = re.compile(r"[.,;:!?、。]")
 
 
@@ -47,20 +52,33 @@ class _Element(NamedTuple):
     tag: str
     label: str
     boilerplate: bool
+    words: frozenset[str]
+    number: int
 
 
 class _Block(NamedTuple):
+    """A text with the labels of its path, its length in links, and all elements around it."""
+
     path: tuple[str, ...]
     text: str
     linked: int
+    around: tuple[_Element, ...]
+
+    @property
+    def running(self) -> int:
+        """Length of running text: all that is not mostly links."""
+        return len(self.text) if 2 * self.linked <= len(self.text) else 0
 
 
-def _element(tag: str, token: str, parents: list[_Element]) -> _Element:
+def _element(tag: str, token: str, parents: list[_Element], number: int) -> _Element:
     marks = " ".join(next(filter(None, m), "") for m in _MARK.findall(token)).lower()
     words = set(re.split(r"[^a-z]+", marks))
     page_header = tag == "header" and not any(e.tag in ("article", "main") for e in parents)
-    own = tag in _BOILERPLATE_TAGS or page_header or (tag not in ("html", "body", "article", "main") and bool(words & _BOILERPLATE_WORDS))
-    return _Element(tag, f"{tag}.{marks}" if marks else tag, own or bool(parents and parents[-1].boilerplate))
+    own = tag in _BOILERPLATE_TAGS or page_header
+    says = frozenset() if tag in ("html", "body", "article", "main") else frozenset(words & _BOILERPLATE_WORDS)
+    if says & set(marks.split()):
+        says |= {_PLAIN}
+    return _Element(tag, f"{tag}.{marks}" if marks else tag, own or bool(parents and parents[-1].boilerplate), says, number)
 
 
 def _close(stack: list[_Element], tags: set[str] | frozenset[str], within: set[str]) -> None:
@@ -74,7 +92,7 @@ def _close(stack: list[_Element], tags: set[str] | frozenset[str], within: set[s
 
 
 def _blocks(page: str) -> Iterator[_Block]:
-    """Blocks of text outside boilerplate elements, in page order."""
+    """Blocks of text outside elements whose tag makes them boilerplate, in page order."""
     stack: list[_Element] = []
     pieces: list[str] = []
     linked = at = 0
@@ -86,7 +104,7 @@ def _blocks(page: str) -> Iterator[_Block]:
             path = [e.label for e in stack]
             while len(path) > 1 and stack[len(path) - 1].tag in _INLINE:
                 path.pop()
-            yield _Block(tuple(path), text, linked)
+            yield _Block(tuple(path), text, linked, tuple(stack))
         pieces.clear()
         linked = 0
 
@@ -116,7 +134,7 @@ def _blocks(page: str) -> Iterator[_Block]:
         if tag in _ENDS_ITSELF:
             _close(stack, {tag}, {"ul", "ol", "dl", "table", "select"} - {tag})
         if tag not in _VOID and not token.endswith("/>"):
-            stack.append(_element(tag, token, stack))
+            stack.append(_element(tag, token, stack, at))
     pieces.append(page[at:])
     yield from flush()
 
@@ -131,6 +149,26 @@ def _smooth(values: list[float]) -> list[float]:
     return out
 
 
+def _without_boilerplate(blocks: list[_Block]) -> list[_Block]:
+    """Leave out blocks in elements whose class, id or role says that they are boilerplate."""
+    marked = [[e for e in block.around if e.words] for block in blocks]
+    if not any(marked):
+        return blocks
+    total = sum(block.running for block in blocks)
+    headline = next((block.around for block in blocks if any(e.tag == "h1" for e in block.around)), ())
+    held: Counter[int] = Counter()
+    for block, elements in zip(blocks, marked, strict=True):
+        held.update({e.number: block.running for e in elements})
+    layout = {e.number for elements in marked for e in elements
+              if 2 * held[e.number] > total and (e in headline or not e.words & _PLAIN_WORDS)}
+    says = [set().union(*(e.words for e in elements if e.number not in layout)) for elements in marked]
+    by_word: Counter[str] = Counter()
+    for block, words in zip(blocks, says, strict=True):
+        by_word.update(dict.fromkeys(words, block.running))
+    usual = {word for word, length in by_word.items() if 2 * length > total} - _PLAIN_WORDS
+    return [block for block, words in zip(blocks, says, strict=True) if words <= usual]
+
+
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     """The part of a path up to its innermost container."""
     for i in range(len(path) - 1, -1, -1):
@@ -141,7 +179,7 @@ def _container(path: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(page: str | None) -> str:
     """Main text of an HTML page: its content blocks, one per line; empty if there is none."""
-    blocks = list(_blocks(page or ""))
+    blocks = _without_boilerplate(list(_blocks(page or "")))
     if not blocks:
         return ""
     length, marks, nodes, links = (defaultdict(int) for _ in range(4))

@@ -143,3 +143,17 @@ def test_main_text_leaves_out_what_is_not_the_article():
         <div class="comments"><p>Nice, really. I liked it, a lot.</p></div><script>var a = "<p>no</p>";</script><footer>(c)</footer>"""
     assert main_text(page) == "Head&line\nFirst paragraph, with bold words. And more.\nSecond one; also long, also good."
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
+
+
+PARAGRAPHS = [f"Paragraph {i} is long enough, has commas, and says something of its own." for i in range(10)]
+RUNNING = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="content has-sidebar"><h1>Head</h1>{RUNNING}<div class="sidebar"><p>Not this, no.</p></div></div></body>',
+    f'<article><div class="elementor-widget-container"><h1>Head</h1>{RUNNING}</div></article>',
+    "<article>" + "".join(f'<div class="page-widget">{part}</div>' for part in ["<h1>Head</h1>", *(f"<p>{text}</p>" for text in PARAGRAPHS)]) + "</article>",
+    f'<body><div><h1>Head</h1>{RUNNING}</div><div class="comments-area">{"<p>I liked it, a lot.</p>" * 90}</div></body>',
+])
+def test_main_text_knows_layout_from_boilerplate(page):
+    assert main_text(page) == "\n".join(["Head", *PARAGRAPHS])
