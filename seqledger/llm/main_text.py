@@ -4,8 +4,9 @@ A page is cut into blocks of text. Each block has a tag path, from the root to t
 holds it, with class names. Text length and punctuation are added up per path: running text
 sits in few paths with long, punctuated blocks, while menus and notes have short ones. Both
 ratios are smoothed along the page and multiplied; paths above a share of the page's best are
-content. Headings and short lines beside them, in the same container, belong to the article
-too. Elements whose tag, role or class says what they are (menus, footers, adverts, forms,
+content. They only show where the article is: the ``article`` or ``main`` element around them,
+or else the smallest element that holds them all. Every block in it belongs to the article.
+Elements whose tag, role or class says what they are (menus, footers, adverts, forms,
 comments and the like) never count. Class names also describe layout, as in ``has-sidebar``, so
 they say nothing about an element, or in all on a page, that holds most of the running text.
 """
@@ -169,12 +170,12 @@ def _without_boilerplate(blocks: list[_Block]) -> list[_Block]:
     return [block for block, words in zip(blocks, says, strict=True) if words <= usual]
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of a path up to its innermost container."""
-    for i in range(len(path) - 1, -1, -1):
-        if path[i].partition(".")[0] in _CONTAINERS - {"ul", "ol", "dl", "table"}:
-            return path[: i + 1]
-    return path[:-1]
+def _article(strong: list[_Block]) -> _Element | None:
+    """The article or main element around all ``strong`` blocks, or else the smallest element
+    that holds them; None for the whole page."""
+    common = [same[0] for same in zip(*(block.around for block in strong), strict=False) if len({e.number for e in same}) == 1]
+    named = [e for tag in ("article", "main") for e in common if e.tag == tag]
+    return named[0] if named else common[-1] if common else None
 
 
 def main_text(page: str | None) -> str:
@@ -198,10 +199,11 @@ def main_text(page: str | None) -> str:
         return ""
     # A path counts by all its blocks, so many paragraphs outweigh one long note.
     least = SHARE * max(score.values())
-    content = {path for path, value in score.items() if value >= least}
-    places = {_container(path) for path in content}
-    return "\n".join(b.text for b in blocks if b.path in content or (
-        2 * links[b.path] <= length[b.path] and any(b.path[: len(place)] == place for place in places)))
+    strong = [block for block in blocks if score.get(block.path, 0) >= least]
+    article = _article(strong)
+    named = article is not None and article.tag in ("article", "main")
+    return "\n".join(b.text for b in blocks if (article is None or article in b.around) and (
+        named or 2 * b.linked <= len(b.text) or score.get(b.path, 0) >= least))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -157,3 +157,8 @@ RUNNING = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 ])
 def test_main_text_knows_layout_from_boilerplate(page):
     assert main_text(page) == "\n".join(["Head", *PARAGRAPHS])
+
+
+def test_main_text_keeps_headline_and_short_sections():
+    page = f'<body><article><h1>Head</h1><section>{RUNNING}</section><section id="end"><h2>End</h2><p>Short.</p></section></article><p>Other.</p></body>'
+    assert main_text(page) == "\n".join(["Head", *PARAGRAPHS, "End", "Short."])
