@@ -14,7 +14,7 @@ from seqledger.llm import languages
 from seqledger.llm.mixing import mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
 from seqledger.llm.personal_data import masked
-from seqledger.llm.phrase_index import contamination
+from seqledger.llm.phrase_index import contamination, word_count
 from seqledger.session import materialise
 from seqledger.sources.raw import RawTables
 
@@ -33,8 +33,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark item."""
-    found = contamination(docs, RawTables(spark, tables).benchmark, width=10).where("contaminated").select("doc_id")
+    """Drop documents that contain ten consecutive words of a benchmark item. Shorter items,
+    such as one-word answers, stand in many clean documents and drop none."""
+    items = RawTables(spark, tables).benchmark.where(word_count(F.col("text")) >= 10)
+    found = contamination(docs, items, width=10).where("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seqledger.llm.words import PUNCTUATION, signed, split_words, word_rules
@@ -34,6 +34,11 @@ SEGMENTS = """rows array<long>, doc_ids array<long>, first_words array<int>,
 MATCHES = "row long, item int, begin int, end int"
 
 
+def word_count(text: Column) -> Column:
+    """Number of words as the index counts them; null for null."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"))
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """Write the index of ``docs`` (``doc_id``, ``text``) and return it.
 
