@@ -20,10 +20,13 @@ from seqledger.sources.raw import RawTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and texts without a letter.
-    Documents without a language get the one found."""
-    found = languages.identify(docs, languages.learn(docs.select("doc_id", "text", "lang")))
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop null texts and texts without a letter, and set ``lang`` to the language found in
+    the text. If no document has a language to learn from, ``lang`` stays as it is."""
+    net = languages.learn(docs.select("doc_id", "text", "lang"))
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, net)
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -11,3 +11,17 @@ def test_short_benchmark_items_drop_no_document(spark, scratch):
     docs = spark.createDataFrame([(1, "the cat says yes it is", "en"), (2, f"so {passage} so", "en"), (3, None, "en")], DOCS)
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()
     assert sorted(row.doc_id for row in kept) == [1, 3]
+
+
+def test_documents_without_any_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert [(row.doc_id, row.lang) for row in kept] == [(1, None)]
+
+
+def test_found_language_replaces_a_wrong_one(spark):
+    texts = {"en": "the cat and the dog went with them ", "de": "über die straße ging der große hund "}
+    rows = [(i, texts[lang] * 5, lang) for i, lang in enumerate(["en", "de"] * 30)]
+    docs = spark.createDataFrame([*rows, (100, texts["de"] * 5, "en"), (101, texts["en"] * 5, None)], DOCS)
+    found = {row.doc_id: row.lang for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {100: "de", 101: "en"}
