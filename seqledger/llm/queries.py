@@ -14,10 +14,21 @@ from seqledger.llm.near_duplicates import near_duplicates
 from seqledger.llm.personal_data import KINDS, personal_data
 from seqledger.llm.phrase_index import contamination
 from seqledger.llm.repeated_passages import repeated_passages
+from seqledger.llm.url_filter import judge_urls
 from seqledger.llm.warc import read_archive, write_archive
+from seqledger.llm.whitening import whiten
 from seqledger.session import fresh_dir
 from seqledger.sources.raw import RawTables
 
+#: Sites that are let in or kept out whatever their addresses say; the longest rule wins.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80 % alike."""
@@ -87,3 +98,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
     """Turns of every conversation with legal roles, rendered for training."""
     return repair_conversations(RawTables(spark, tables).conversations)
+
+
+def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the address of every page lets it into a corpus."""
+    return judge_urls(RawTables(spark, tables).pages, SITE_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Uncorrelated coordinates of every embedding along the 16 main axes, in steps of 1/64."""
+    return whiten(RawTables(spark, tables).embeddings, steps=64, components=16)
