@@ -11,7 +11,8 @@
    group of copies that is the one they were made from, which joins the group at once.
 4. Stars miss members that resemble each other but not the centre. So the members of all
    buckets that still hold several components are joined on the rarest shingles of their
-   sets. Similar sets always share one of these, so this finds every pair that is left.
+   sets, counted over all of these. Similar sets always share one of these, so this finds every
+   pair that is left.
 5. A candidate becomes a link only if its full shingle sets are similar enough.
 
 Rows without text or words have no shingles and link with nothing.
@@ -32,8 +33,6 @@ from seqledger.llm.words import WHITE_SPACE, mix, signed, split_words, window_ha
 from seqledger.session import materialise
 
 BANDS, BAND_ROWS = 32, 4
-#: Shingles read to learn which ones are frequent.
-FREQUENCY_SAMPLE = 1 << 21
 _BINS = BANDS * BAND_ROWS
 _WORDS = word_rules(WHITE_SPACE, lower_case=True)
 _PROBES = np.stack([np.random.default_rng(bin_).permutation(_BINS) for bin_ in range(_BINS)])
@@ -42,7 +41,6 @@ _BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_mix long, buckets array<long>"
 SETS = "doc_id long, shingles array<long>"
-RAREST = "shingle long, member long, component long, size int, place int"
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -138,52 +136,35 @@ def _open_members(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(several, "bucket", "left_semi").select("member", "component").distinct()
 
 
-def _frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several sets of a bounded sample hold, sorted, and in how many."""
-    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 1
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(total)) < FREQUENCY_SAMPLE
-    counts = sets.where(drawn).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    found = counts.where("n > 1").toArrow()
-    shingles, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
-
-
 def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The shingles of each set of which similar sets share at least one.
+    """The shingles of each set of which similar sets of other components share at least one.
 
     With all sets in one order of shingles, two sets that share ``ratio`` of their union meet
-    within the first 1 - ``ratio`` of each. Any order finds all pairs; with frequent shingles
-    last, few others meet. ``sets`` has ``doc_id``, ``component`` and ``shingles``."""
-    frequent = sets.sparkSession.sparkContext.broadcast(_frequent_shingles(sets))
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
-        for batch in batches:
-            for member, component, row in zip(*batch.columns, strict=True):
-                hashes = row.values.to_numpy().view(np.uint64)
-                ranks = np.zeros(len(hashes), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    ranks = np.where(known[at] == hashes, counts[at], 0)
-                needed = -(-len(hashes) * ratio.numerator // ratio.denominator)
-                first = hashes[np.lexsort((hashes, ranks))[: len(hashes) - needed + 1]]
-                same = lambda value, kind: pa.array(np.full(len(first), value), kind)
-                yield pa.RecordBatch.from_arrays(
-                    [signed(first), same(member.as_py(), pa.int64()), same(component.as_py(), pa.int64()),
-                     same(len(hashes), pa.int32()), pa.array(np.arange(len(first), dtype=np.int32))],
-                    names=["shingle", "member", "component", "size", "place"])
-
-    return sets.select("doc_id", "component", "shingles").mapInArrow(of_batches, RAREST)
+    within the first 1 - ``ratio`` of each. Shingles that only one component has come first: no
+    set of another component can meet there, so a set with enough of them is done. The others
+    follow by the number of sets that hold them, rarest first. ``sets`` has ``doc_id``,
+    ``component`` and ``shingles``. ``place`` counts from 0."""
+    size = F.size("shingles")
+    of_set = ["member", "component", "size", "version"]
+    held = sets.select(
+        F.col("doc_id").alias("member"), "component", size.alias("size"), F.xxhash64("shingles").alias("version"),
+        F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    others = held.join(spread.select("shingle", "n"), "shingle").groupBy(*of_set).agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("others"))
+    needed = F.expr(f"(size * {ratio.numerator}L + {ratio.denominator - 1}L) div {ratio.denominator}L")
+    own = F.col("size") - F.size("others")
+    return others.withColumn("own", own).withColumn("left", (F.col("size") - needed + 1 - F.col("own")).cast("int")).where("left > 0").select(
+        *of_set, "own", F.posexplode(F.slice("others", F.lit(1), F.col("left"))).alias("nth", "other")
+    ).select(F.col("other.shingle").alias("shingle"), "member", "component", "size", (F.col("own") + F.col("nth")).alias("place"))
 
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs from different components of ``members`` whose sets can be similar enough."""
     open_sets = materialise(
         sets.where(F.size("shingles") > 0).join(members.withColumnRenamed("member", "doc_id"), "doc_id"), "open-sets")
-    rarest = materialise(_rarest_shingles(open_sets, ratio), "rarest-shingles")
-    several = rarest.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    rows = materialise(rarest.join(several.select("shingle"), "shingle"), "shared-shingles")
+    rows = materialise(_rarest_shingles(open_sets, ratio), "rarest-shingles")
     a, b = rows.alias("a"), rows.alias("b")
     # What two sets can share from their first common shingle on.
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -193,6 +174,15 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> Da
                   ).select(F.col("a.member").alias("a"), F.col("b.member").alias("b")).distinct()
 
 
+def _versions(found: DataFrame, classes: DataFrame, same_set: list[str]) -> DataFrame:
+    """Links between the classes of a doc_id that occurs with different sets."""
+    repeated = found.where("n_shingles > 0").groupBy("doc_id").agg(
+        F.min("set_mix").alias("_low"), F.max("set_mix").alias("_high")).where("_low < _high")
+    own = found.join(repeated.select("doc_id"), "doc_id").join(classes, same_set).select("doc_id", "member")
+    first = own.groupBy("doc_id").agg(F.min("member").alias("first"))
+    return own.join(first, "doc_id").where("member > first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar.
 
@@ -218,13 +208,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = materialise(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), width), "shingle-sets")
 
-    labels = None
+    labels, links = None, materialise(_versions(found, classes, same_set), "versions")
     if not buckets.isEmpty():
         stars = materialise(_compare(_star_pairs(buckets, ratio), sets, ratio), "compared")
-        links = stars.where("linked").select("a", "b")
+        links = links.unionByName(stars.where("linked").select("a", "b"))
         pairs = _remaining_pairs(_open_members(buckets, components(links)), sets, ratio).join(stars, ["a", "b"], "left_anti")
         rest = materialise(_compare(pairs, sets, ratio), "compared")
-        labels = components(links.unionByName(rest.where("linked").select("a", "b")))
+        links = links.unionByName(rest.where("linked").select("a", "b"))
+    if not links.isEmpty():
+        labels = components(links)
 
     of_class = classes if labels is None else classes.join(
         labels.withColumnRenamed("node", "member"), "member", "left"

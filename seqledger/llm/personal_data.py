@@ -49,6 +49,12 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _at_most_255(digits: str) -> bool:
+    """Python refuses to read thousands of digits as a number, so leading zeros go first."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _luhn(number: str) -> bool:
     doubled = [sum(divmod(2 * int(c), 10)) for c in number[-2::-2]]
     return (sum(doubled) + sum(map(int, number[-1::-2]))) % 10 == 0
@@ -71,7 +77,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def base_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind as in KINDS, then by start."""
     found = [Span(0, begin, end) for begin, end in _emails(text)]
-    found += [Span(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [Span(1, *m.span()) for m in _IP.finditer(text) if all(_at_most_255(part) for part in m[0].split("."))]
     for match in _CARD.finditer(text):
         number = _digits(match[0]) if match.end() - match.start() >= 16 else ""
         if 16 <= len(number) <= 19 and _luhn(number):

@@ -175,11 +175,15 @@ def find_phrases(index: DataFrame, texts: list[str | None], width: int, slop: in
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
-    """Test items in blocks of at most about BLOCK_WORDS words."""
+    """Test items in blocks of at most about BLOCK_WORDS words. Items of the same words, like
+    many short answers, are one row with all their ids."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    words = F.trim(F.regexp_replace(F.translate(F.col("text").cast("string"), upper, lower), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    items = benchmark.select(F.col("item_id").cast("string"), words.alias("text")).where("length(text) > 0")
     block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
+    for row in items.groupBy("text").agg(F.collect_set("item_id").alias("item_ids")).toLocalIterator():
         block.append(row)
-        size += len(row.text or "") // 4
+        size += len(row.text) // 4
         if size >= BLOCK_WORDS:
             yield block
             block, size = [], 0
@@ -198,17 +202,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     index = build_index(docs)
     found = []
     for block in _item_blocks(benchmark):
-        ids = spark.createDataFrame([(i, row.item_id) for i, row in enumerate(block)], "item int, item_id string")
+        ids = spark.createDataFrame([(i, row.item_ids) for i, row in enumerate(block)], "item int, item_ids array<string>")
         found.append(find_phrases(index, [row.text for row in block], width).join(ids, "item"))
     documents = index.select(
         F.explode(F.arrays_zip("rows", "doc_ids", F.slice("first_words", 1, F.size("rows")).alias("begin"),
                                F.slice("first_words", 2, F.size("rows")).alias("end"))).alias("doc")
     ).select(F.col("doc.rows").alias("row"), F.col("doc.doc_ids").alias("doc_id"),
              (F.col("doc.end") - F.col("doc.begin")).cast("long").alias("n_words"))
-    none = spark.createDataFrame([], f"{MATCHES}, item_id string")
+    none = spark.createDataFrame([], f"{MATCHES}, item_ids array<string>")
     matches = reduce(DataFrame.unionByName, found, none)
     hits = matches.groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
+        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
     ).withColumn("n_hit", F.expr("""
         aggregate(spans, named_struct('words', 0L, 'upto', 0),
                   (seen, span) -> named_struct('words', seen.words + greatest(0, span.end - greatest(span.begin, seen.upto)),

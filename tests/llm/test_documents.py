@@ -162,3 +162,31 @@ def test_main_text_knows_layout_from_boilerplate(page):
 def test_main_text_keeps_headline_and_short_sections():
     page = f'<body><article><h1>Head</h1><section>{RUNNING}</section><section id="end"><h2>End</h2><p>Short.</p></section></article><p>Other.</p></body>'
     assert main_text(page) == "\n".join(["Head", *PARAGRAPHS, "End", "Short."])
+
+
+def test_near_duplicates_join_versions_of_a_document(spark):
+    """Document 7 has the words of 3 in one row and those of 5 in the other."""
+    words = {3: "a b c d e f g h", 5: "p q r s t u v w"}
+    rows = [(3, words[3]), (5, words[5]), (7, words[3]), (7, words[5]), (9, "other words")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (7, 3), (7, 3), (9, 9)]
+
+
+def test_rarest_shingles_need_no_more_rows_in_larger_tables(spark):
+    """Copies of a table under other ids and words add pairs in proportion, frequent words or not."""
+    rng = random.Random(8)
+    texts = [[rng.choice(["the", "of", "and"]) if rng.random() < 0.5 else f"w{rng.randrange(300)}" for _ in range(40)] for _ in range(120)]
+    pairs = []
+    for copies in (1, 4):
+        rows = [(1000 * c + i, " ".join(w if len(w) < 4 and w[0] != "w" else f"{w}x{c}" for w in text)) for c in range(copies) for i, text in enumerate(texts)]
+        sets = near_duplicates_module.shingle_sets(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+        members = sets.select(F.col("doc_id").alias("member"), F.col("doc_id").alias("component"))
+        pairs.append(near_duplicates_module._remaining_pairs(members, sets, near_duplicates_module.Fraction("0.8")).count())
+    assert pairs[1] <= 5 * pairs[0] + 20
+
+
+def test_short_items_with_equal_words_are_searched_once(spark, docs, texts):
+    items = [(i, text) for i, text in enumerate(["No", "no.", " NO "] * 300)]
+    many = spark.createDataFrame([(1, "no, no and no"), (2, "yes")], "doc_id long, text string")
+    found = {r.doc_id: r for r in contamination(many, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found[1].n_hit == 3 and found[1].item_ids == sorted(str(i) for i in range(900)) and not found[2].contaminated

@@ -90,3 +90,9 @@ def test_role_repair_is_cheapest_and_independent_of_blocks(spark, monkeypatch):
     cost = {r.conv_id: r.cost for r in chat.repair_conversations(turns).groupBy("conv_id").sum("cost").toDF("conv_id", "cost").collect()}
     number = {name: i for i, name in enumerate(chat.ROLES)}
     assert cost == {c: _cheapest([number.get(role) for role in own]) for c, own in roles.items()}
+
+
+def test_long_runs_of_digits():
+    """The addresses are made up."""
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert [(s.kind, s.start, s.end) for s in personal_data.base_spans(text)] == [(1, 0, 5006)]
