@@ -48,6 +48,11 @@ def is_decimal(value: Column) -> Column:
     return value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 
 
+def is_number(value: Column) -> Column:
+    """True for a plain decimal number, also with an exponent as in ``1.5e-3``."""
+    return value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
 def decimal_value(value: Column) -> Column:
     """The number a decimal text holds, as double; null for anything else."""
     return F.when(is_decimal(value), value.try_cast("double"))

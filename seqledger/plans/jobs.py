@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger.functions import keys
-from seqledger.operators import classifier, eav, reports, samples
+from seqledger.operators import classifier, eav, open_metrics, reports, samples
 from seqledger.plans import audits, clusters, exports, lineages, mutations, store
 from seqledger.schema import ANALYSIS_TABLE, ASSIGNED_HEADERS, METADATA_HEADERS, SHEETS_TABLE, STUDY_HEADERS, VARIANT_COLUMNS
 from seqledger.session import fresh_dir, shared_dir
@@ -293,6 +293,16 @@ def analysis_eav_report(spark: SparkSession, root: str, load_time: datetime = DE
     return eav.analysis_cells(rows, load_time, with_fasta=True)
 
 
+def open_metrics_eav(
+    spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME, rejects_dir: str | None = None
+) -> DataFrame:
+    """Cells of all metrics that the files of each run hold, whatever their headers name. Lines
+    that cannot be used are written to ``rejects_dir`` with the reason."""
+    rows, unusable = open_metrics.open_metric_rows(_raw(spark, root).metric_lines)
+    unusable.write.mode("overwrite").parquet(rejects_dir or fresh_dir(spark, "metric-line-rejects"))
+    return open_metrics.open_metric_cells(rows, load_time)
+
+
 def variants_eav(spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return eav.variant_cells(scans.scan_variants(_raw(spark, root).variant_calls), load_time)
 
