@@ -236,11 +236,19 @@ def duplicate_run_loads(analysis_cells: DataFrame) -> DataFrame:
     return per_run.where(F.col("loads") >= 2)
 
 
+def sheet_load_times(sheet_cells: DataFrame) -> DataFrame:
+    """When each sheet copy was loaded: ``FILE_ID`` and ``loaded``."""
+    stamps = sheet_cells.where(F.col("ATTR_ID") == "TIMESTAMP")
+    return stamps.groupBy("FILE_ID").agg(
+        F.max(F.try_to_timestamp(F.col("ATTR_VAL"), F.lit("yyyyMMdd, HH:mm:ss"))).alias("loaded"))
+
+
+def current_sheet_load(sheet_cells: DataFrame) -> DataFrame:
+    """One row with the ``FILE_ID`` of the latest sheet copy (the greatest one on ties)."""
+    return sheet_load_times(sheet_cells).agg(F.max(F.struct("loaded", "FILE_ID")).alias("_top")).select("_top.FILE_ID")
+
+
 def current_sheet_rows(sheet_cells: DataFrame) -> DataFrame:
     """Cells of the latest sheet load (latest TIMESTAMP, then greatest FILE_ID)."""
-    stamps = sheet_cells.where(F.col("ATTR_ID") == "TIMESTAMP").select(
-        "FILE_ID", F.try_to_timestamp(F.col("ATTR_VAL"), F.lit("yyyyMMdd, HH:mm:ss")).alias("_ts")
-    )
-    per_load = stamps.groupBy("FILE_ID").agg(F.max("_ts").alias("_ts"))
-    latest = per_load.agg(F.max(F.struct("_ts", "FILE_ID")).alias("_top")).select(F.col("_top.FILE_ID").alias("FILE_ID"))
-    return sheet_cells.join(F.broadcast(latest), "FILE_ID").select("FILE_ID", "ROW_ID", "ATTR_ID", "ATTR_VAL")
+    latest = F.broadcast(current_sheet_load(sheet_cells))
+    return sheet_cells.join(latest, "FILE_ID").select("FILE_ID", "ROW_ID", "ATTR_ID", "ATTR_VAL")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seqledger.functions import keys
 from seqledger.operators import classifier, eav, open_metrics, reports, samples
-from seqledger.plans import audits, clusters, exports, lineages, mutations, store
+from seqledger.plans import audits, clusters, exports, growth, lineages, mutations, store
 from seqledger.schema import ANALYSIS_TABLE, ASSIGNED_HEADERS, METADATA_HEADERS, SHEETS_TABLE, STUDY_HEADERS, VARIANT_COLUMNS
 from seqledger.session import fresh_dir, shared_dir
 from seqledger.sources import manifest, scans
@@ -205,6 +205,11 @@ def lineage_emergence(spark: SparkSession, root: str) -> DataFrame:
     return lineages.lineage_emergence(_calls(_raw(spark, root)))
 
 
+def lineage_growth(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return growth.lineage_growth(lineages.pangolin_sample_calls(raw.pangolin_calls, raw.run_files))
+
+
 def lineage_weekly_share(spark: SparkSession, root: str) -> DataFrame:
     return lineages.lineage_weekly_share(_calls(_raw(spark, root)))
 
@@ -254,6 +259,10 @@ def variant_hotspots(spark: SparkSession, root: str, min_freq: float = 0.5) -> D
     return mutations.variant_hotspots(scans.scan_variants(_raw(spark, root).variant_calls), min_freq)
 
 
+def cross_contamination(spark: SparkSession, root: str) -> DataFrame:
+    return mutations.cross_contamination(scans.scan_variants(_raw(spark, root).variant_calls))
+
+
 def low_frequency_variants(spark: SparkSession, root: str) -> DataFrame:
     return mutations.low_frequency_variants(scans.scan_variants(_raw(spark, root).variant_calls))
 

@@ -15,6 +15,7 @@ same partitions and leaves the store as one clean load would.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from seqledger.functions import keys
 from seqledger.operators import eav, samples
 from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, STORE_TABLES, VARIANTS_TABLE
+from seqledger.session import materialise
 from seqledger.sources import manifest
 from seqledger.sources.raw import RawTables, RunTables
 from seqledger.sources.scans import scan_variants
@@ -128,17 +130,18 @@ class Store:
         path = self.path(table)
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(path).where("ROW_ID is not null")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
 
     def write(self, table: str, cells: DataFrame, loads: DataFrame | None = None, replace_table: bool = False) -> None:
         """Write cells partitioned by FILE_ID. Partitions of the FILE_IDs in ``loads`` are
-        replaced and others kept, unless ``replace_table`` replaces the whole table. Each load
-        also leaves a row without a ROW_ID, which readers skip: a load that no longer has any
-        cells replaces its earlier ones with that row alone.
+        replaced and others kept, unless ``replace_table`` replaces the whole table. Spark only
+        replaces partitions that get rows, so a load that no longer has any cells is emptied
+        afterwards; a repeated write does that too if this one stops in between.
         The rebalance hint lets adaptive execution split a large load across tasks
         while keeping few files per partition."""
-        if loads is not None:
-            cells = cells.unionByName(loads.select("FILE_ID").distinct(), allowMissingColumns=True)
+        replaced = None
+        if loads is not None and _exists(self.spark, self.path(table)):
+            replaced = materialise(self._files(table, loads), "replaced-files")
         ordered = cells.select(*SCHEMAS[table].fieldNames()).hint("rebalance", "FILE_ID")
         writer = ordered.write.partitionBy("FILE_ID")
         if replace_table:
@@ -146,6 +149,22 @@ class Store:
         else:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
+        if replaced is not None and not replaced.isEmpty():
+            left = self._files(table, loads).join(replaced, ["FILE_ID", "file"], "left_semi").select("FILE_ID").distinct()
+            self.empty(table, [row.FILE_ID for row in left.collect()])
+
+    def _files(self, table: str, loads: DataFrame) -> DataFrame:
+        """The files that hold cells of ``loads``."""
+        files = self.read(table).select("FILE_ID", F.col("_metadata.file_name").alias("file"))
+        return files.join(loads.select("FILE_ID"), "FILE_ID", "left_semi").distinct()
+
+    def empty(self, table: str, file_ids: Iterable[int]) -> None:
+        """Replace the partitions of ``file_ids`` by ones without cells. Each is replaced whole,
+        so repeating this after a stop halfway gives the same table."""
+        columns = T.StructType([field for field in SCHEMAS[table] if field.name != "FILE_ID"])
+        nothing = self.spark.createDataFrame([], columns)
+        for file_id in file_ids:
+            nothing.write.mode("overwrite").parquet(os.path.join(self.path(table), f"FILE_ID={file_id}"))
 
     def write_side(self, name: str, df: DataFrame, loads: DataFrame, partition: str = "run") -> None:
         """Write a side output (rejects) partitioned by run, replacing the runs in ``loads``.

@@ -35,7 +35,10 @@ def test_reload_without_cells_removes_earlier_ones(spark, scratch):
     cells = spark.createDataFrame([(1, 1, "A", "x"), (2, 1, "A", "y")], store.EAV_SCHEMA)
     target.write(store.ANALYSIS_TABLE, cells, loads)
     target.write(store.ANALYSIS_TABLE, cells.limit(0), loads.where("FILE_ID = 1"))
-    assert [(r.FILE_ID, r.ATTR_VAL) for r in target.read(store.ANALYSIS_TABLE).collect()] == [(2, "y")]
+    plain = spark.read.parquet(target.path(store.ANALYSIS_TABLE))
+    assert [(r.FILE_ID, r.ATTR_VAL) for r in plain.collect()] == [(2, "y")]
+    target.write(store.ANALYSIS_TABLE, cells, loads)
+    assert sorted((r.FILE_ID, r.ATTR_VAL) for r in plain.sparkSession.read.parquet(target.path(store.ANALYSIS_TABLE)).collect()) == [(1, "x"), (2, "y")]
 
 
 def test_report_of_one_run_equals_its_part_of_all_reports(spark, data_dir, scratch):
