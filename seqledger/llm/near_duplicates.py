@@ -142,28 +142,26 @@ def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     With all sets in one order of shingles, two sets that share ``ratio`` of their union meet
     within the first 1 - ``ratio`` of each. Shingles that only one component has come first: no
     set of another component can meet there, so a set with enough of them is done. The others
-    follow by the number of sets that hold them, rarest first. ``sets`` has ``doc_id``,
-    ``component`` and ``shingles``. ``place`` counts from 0."""
-    size = F.size("shingles")
-    of_set = ["member", "component", "size", "version"]
-    held = sets.select(
-        F.col("doc_id").alias("member"), "component", size.alias("size"), F.xxhash64("shingles").alias("version"),
-        F.explode("shingles").alias("shingle"))
+    follow by the number of sets that hold them, rarest first. ``sets`` has ``row`` (unique),
+    ``doc_id``, ``component`` and ``shingles``. ``place`` counts from 0."""
+    held = sets.select("row", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    others = held.join(spread.select("shingle", "n"), "shingle").groupBy(*of_set).agg(
+    others = held.select("row", "shingle").join(spread.select("shingle", "n"), "shingle").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("others"))
     needed = F.expr(f"(size * {ratio.numerator}L + {ratio.denominator - 1}L) div {ratio.denominator}L")
-    own = F.col("size") - F.size("others")
-    return others.withColumn("own", own).withColumn("left", (F.col("size") - needed + 1 - F.col("own")).cast("int")).where("left > 0").select(
-        *of_set, "own", F.posexplode(F.slice("others", F.lit(1), F.col("left"))).alias("nth", "other")
+    left = (F.size("others") + 1 - needed).cast("int")
+    sized = sets.select("row", F.col("doc_id").alias("member"), "component", F.size("shingles").alias("size"))
+    return sized.join(others.withColumn("own", F.size("others")), "row").withColumn("left", left).where("left > 0").select(
+        "member", "component", "size", (F.col("size") - F.col("own")).alias("own"), F.posexplode(F.slice("others", F.lit(1), F.col("left"))).alias("nth", "other")
     ).select(F.col("other.shingle").alias("shingle"), "member", "component", "size", (F.col("own") + F.col("nth")).alias("place"))
 
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs from different components of ``members`` whose sets can be similar enough."""
     open_sets = materialise(
-        sets.where(F.size("shingles") > 0).join(members.withColumnRenamed("member", "doc_id"), "doc_id"), "open-sets")
+        sets.where(F.size("shingles") > 0).join(members.withColumnRenamed("member", "doc_id"), "doc_id")
+        .withColumn("row", F.monotonically_increasing_id()), "open-sets")
     rows = materialise(_rarest_shingles(open_sets, ratio), "rarest-shingles")
     a, b = rows.alias("a"), rows.alias("b")
     # What two sets can share from their first common shingle on.
