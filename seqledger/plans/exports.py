@@ -27,8 +27,8 @@ def _move_single_part(spark: SparkSession, folder: str, target: str) -> None:
     """Move the one CSV part file Spark wrote into ``folder`` to ``target``."""
     fs, jvm = _fs(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)) if s.getPath().getName().startswith("part-")]
-    if not parts:
-        raise FileNotFoundError(f"no CSV part written in {folder}")
+    if len(parts) != 1:
+        raise ValueError(f"{len(parts)} CSV parts in {folder} instead of one; is spark.sql.files.maxRecordsPerFile set?")
     fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target))
 
 
