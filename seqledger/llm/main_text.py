@@ -8,7 +8,11 @@ content. They only show where the article is: the ``article`` or ``main`` elemen
 or else the smallest element that holds them all. Every block in it belongs to the article.
 Elements whose tag, role or class says what they are (menus, footers, adverts, forms,
 comments and the like) never count. Class names also describe layout, as in ``has-sidebar``, so
-they say nothing about an element, or in all on a page, that holds most of the running text.
+they say nothing about an element, or in all on a page, that holds most of the running text. The
+same goes for a form around the whole page.
+
+Elements are kept as a tree, each once, so deeply nested pages take time and memory in
+proportion to their length.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 SHARE = 0.15
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[/!?]?[a-zA-Z](?:[^<>"']|"[^"<>]*"|'[^'<>]*')*+>|<[/!?]?[a-zA-Z][^>]*+>?""", re.S)
 _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
-_MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s"'<>/=]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 #: Elements whose content is no text of the page; it ends only at their own closing tag.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -36,7 +40,7 @@ _ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div"
                    "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 _ENDS_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option"}
 _CONTAINERS = {"article", "aside", "body", "div", "main", "section", "table", "ul", "ol", "dl"}
-_BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+_BOILERPLATE_TAGS = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 _BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
@@ -50,20 +54,26 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。]")
 
 
 class _Element(NamedTuple):
+    """An element of a page's tree. ``path`` numbers its tag path; ``text_path`` is that of the
+    nearest element around it that is no inline one."""
+
     tag: str
-    label: str
+    parent: int
+    path: int
+    text_path: int
     boilerplate: bool
+    in_article: bool
+    in_headline: bool
     words: frozenset[str]
-    number: int
 
 
 class _Block(NamedTuple):
-    """A text with the labels of its path, its length in links, and all elements around it."""
+    """A text with its length in links and the numbers of its tag path and innermost element."""
 
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
-    around: tuple[_Element, ...]
+    element: int
 
     @property
     def running(self) -> int:
@@ -71,54 +81,88 @@ class _Block(NamedTuple):
         return len(self.text) if 2 * self.linked <= len(self.text) else 0
 
 
-def _element(tag: str, token: str, parents: list[_Element], number: int) -> _Element:
-    marks = " ".join(next(filter(None, m), "") for m in _MARK.findall(token)).lower()
-    words = set(re.split(r"[^a-z]+", marks))
-    page_header = tag == "header" and not any(e.tag in ("article", "main") for e in parents)
-    own = tag in _BOILERPLATE_TAGS or page_header
-    says = frozenset() if tag in ("html", "body", "article", "main") else frozenset(words & _BOILERPLATE_WORDS)
-    if says & set(marks.split()):
-        says |= {_PLAIN}
-    return _Element(tag, f"{tag}.{marks}" if marks else tag, own or bool(parents and parents[-1].boilerplate), says, number)
+class _Tree:
+    """All elements of a page, parents before children, and which of them are open."""
 
+    def __init__(self) -> None:
+        self.elements = [_Element("", 0, 0, 0, False, False, False, frozenset())]
+        self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str], int] = {}
 
-def _close(stack: list[_Element], tags: set[str] | frozenset[str], within: set[str]) -> None:
-    """Close the innermost open element of ``tags``, unless one of ``within`` holds it."""
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i].tag in tags:
-            del stack[i:]
-            return
-        if stack[i].tag in within:
+    @property
+    def innermost(self) -> _Element:
+        return self.elements[self.open[-1]]
+
+    def add(self, tag: str, token: str) -> None:
+        """Open an element below the innermost open one."""
+        values = {name.lower(): next(filter(None, value), "") for name, *value in _ATTRIBUTE.findall(token)}
+        marks = " ".join(filter(None, map(values.get, ("class", "id", "role")))).lower()
+        says = frozenset()
+        if tag not in ("html", "body", "article", "main"):
+            says = _BOILERPLATE_WORDS & set(re.split(r"[^a-z]+", marks))
+            if says & set(marks.split()):
+                says |= {_PLAIN}
+        if tag == "form":
+            says |= {tag}
+        above = self.innermost
+        path = self.paths.setdefault((above.path, f"{tag}.{marks}"), len(self.paths) + 1)
+        boilerplate = above.boilerplate or tag in _BOILERPLATE_TAGS or (tag == "header" and not above.in_article)
+        self.elements.append(_Element(
+            tag, self.open[-1], path, above.text_path if tag in _INLINE else path, boilerplate,
+            above.in_article or tag in ("article", "main"), above.in_headline or tag == "h1", frozenset(says)))
+        self.open.append(len(self.elements) - 1)
+        self.open_tags[tag] += 1
+
+    def close(self, tag: str, within: set[str]) -> None:
+        """Close the innermost open ``tag``, unless an element of ``within`` lies in between."""
+        if not self.open_tags[tag]:
             return
+        for i in range(len(self.open) - 1, 0, -1):
+            found = self.elements[self.open[i]].tag
+            if found == tag:
+                self.open_tags.subtract(self.elements[number].tag for number in self.open[i:])
+                del self.open[i:]
+                return
+            if found in within:
+                return
+
+    def totals(self, blocks: list[_Block], amounts: Iterable[int]) -> list[int]:
+        """Sum of the blocks' amounts inside each element."""
+        sums = [0] * len(self.elements)
+        for block, amount in zip(blocks, amounts, strict=True):
+            sums[block.element] += amount
+        for number in range(len(sums) - 1, 0, -1):
+            sums[self.elements[number].parent] += sums[number]
+        return sums
 
 
-def _blocks(page: str) -> Iterator[_Block]:
+def _blocks(page: str, tree: _Tree) -> Iterator[_Block]:
     """Blocks of text outside elements whose tag makes them boilerplate, in page order."""
-    stack: list[_Element] = []
     pieces: list[str] = []
     linked = at = 0
 
     def flush() -> Iterator[_Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
-        if text and not (stack and stack[-1].boilerplate):
-            path = [e.label for e in stack]
-            while len(path) > 1 and stack[len(path) - 1].tag in _INLINE:
-                path.pop()
-            yield _Block(tuple(path), text, linked, tuple(stack))
+        if text and not tree.innermost.boilerplate:
+            yield _Block(tree.innermost.text_path, text, linked, tree.open[-1])
         pieces.clear()
         linked = 0
 
     while match := _TOKEN.search(page, at):
         if match.start() > at:
             pieces.append(page[at : match.start()])
-            if any(e.tag == "a" for e in stack[-3:]):
+            if any(tree.elements[number].tag == "a" for number in tree.open[-3:]):
                 linked += match.start() - at
         at, token = match.end(), match[0]
         name = _NAME.match(token)
         if not name:
             continue
         tag, closing = name[1].lower(), token[1] == "/"
+        # Only drawings can close themselves; browsers read <script/> as an open tag.
+        if tag == "svg" and token.endswith("/>"):
+            continue
         if tag in _RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -128,14 +172,14 @@ def _blocks(page: str) -> Iterator[_Block]:
         if tag not in _INLINE:
             yield from flush()
         if closing:
-            _close(stack, {tag}, _CONTAINERS if tag in _INLINE | {"p"} else set())
+            tree.close(tag, _CONTAINERS if tag in _INLINE | {"p"} else set())
             continue
         if tag in _ENDS_PARAGRAPH:
-            _close(stack, {"p"}, _CONTAINERS)
+            tree.close("p", _CONTAINERS)
         if tag in _ENDS_ITSELF:
-            _close(stack, {tag}, {"ul", "ol", "dl", "table", "select"} - {tag})
+            tree.close(tag, {"ul", "ol", "dl", "table", "select"} - {tag})
         if tag not in _VOID and not token.endswith("/>"):
-            stack.append(_element(tag, token, stack, at))
+            tree.add(tag, token)
     pieces.append(page[at:])
     yield from flush()
 
@@ -150,37 +194,45 @@ def _smooth(values: list[float]) -> list[float]:
     return out
 
 
-def _without_boilerplate(blocks: list[_Block]) -> list[_Block]:
-    """Leave out blocks in elements whose class, id or role says that they are boilerplate."""
-    marked = [[e for e in block.around if e.words] for block in blocks]
-    if not any(marked):
+def _without_boilerplate(blocks: list[_Block], tree: _Tree) -> list[_Block]:
+    """Leave out blocks in forms and in elements whose class, id or role says that they are
+    boilerplate."""
+    if not any(element.words for element in tree.elements):
         return blocks
     total = sum(block.running for block in blocks)
-    headline = next((block.around for block in blocks if any(e.tag == "h1" for e in block.around)), ())
-    held: Counter[int] = Counter()
-    for block, elements in zip(blocks, marked, strict=True):
-        held.update({e.number: block.running for e in elements})
-    layout = {e.number for elements in marked for e in elements
-              if 2 * held[e.number] > total and (e in headline or not e.words & _PLAIN_WORDS)}
-    says = [set().union(*(e.words for e in elements if e.number not in layout)) for elements in marked]
+    held = tree.totals(blocks, (block.running for block in blocks))
+    number = next((block.element for block in blocks if tree.elements[block.element].in_headline), 0)
+    headline = set()
+    while number:
+        headline.add(number)
+        number = tree.elements[number].parent
+    # With a headline elsewhere, a long form is a form and not the page's frame.
+    plain = _PLAIN_WORDS | {"form"} if headline else _PLAIN_WORDS
+    says = [frozenset()]
+    for number, element in enumerate(tree.elements[1:], 1):
+        layout = 2 * held[number] > total and (number in headline or not element.words & plain)
+        above = says[element.parent]
+        says.append(above if layout or element.words <= above else above | element.words)
     by_word: Counter[str] = Counter()
-    for block, words in zip(blocks, says, strict=True):
-        by_word.update(dict.fromkeys(words, block.running))
-    usual = {word for word, length in by_word.items() if 2 * length > total} - _PLAIN_WORDS
-    return [block for block, words in zip(blocks, says, strict=True) if words <= usual]
+    for block in blocks:
+        by_word.update(dict.fromkeys(says[block.element], block.running))
+    usual = {word for word, length in by_word.items() if 2 * length > total} - plain - {"form"}
+    return [block for block in blocks if says[block.element] <= usual]
 
 
-def _article(strong: list[_Block]) -> _Element | None:
+def _article(strong: list[_Block], tree: _Tree) -> int:
     """The article or main element around all ``strong`` blocks, or else the smallest element
-    that holds them; None for the whole page."""
-    common = [same[0] for same in zip(*(block.around for block in strong), strict=False) if len({e.number for e in same}) == 1]
-    named = [e for tag in ("article", "main") for e in common if e.tag == tag]
-    return named[0] if named else common[-1] if common else None
+    that holds them; 0 is the whole page."""
+    counts = tree.totals(strong, [1] * len(strong))
+    common = [number for number, count in enumerate(counts) if count == len(strong)]
+    named = [number for tag in ("article", "main") for number in common if tree.elements[number].tag == tag]
+    return named[0] if named else common[-1]
 
 
 def main_text(page: str | None) -> str:
     """Main text of an HTML page: its content blocks, one per line; empty if there is none."""
-    blocks = _without_boilerplate(list(_blocks(page or "")))
+    tree = _Tree()
+    blocks = _without_boilerplate(list(_blocks(page or "", tree)), tree)
     if not blocks:
         return ""
     length, marks, nodes, links = (defaultdict(int) for _ in range(4))
@@ -191,7 +243,7 @@ def main_text(page: str | None) -> str:
         links[block.path] += block.linked
     text_ratio = _smooth([length[b.path] / nodes[b.path] for b in blocks])
     mark_ratio = _smooth([(1 + marks[b.path]) / nodes[b.path] for b in blocks])
-    score: dict[tuple[str, ...], float] = defaultdict(float)
+    score: dict[int, float] = defaultdict(float)
     for block, text, mark in zip(blocks, text_ratio, mark_ratio, strict=True):
         if 2 * links[block.path] <= length[block.path]:
             score[block.path] += text * mark
@@ -200,10 +252,16 @@ def main_text(page: str | None) -> str:
     # A path counts by all its blocks, so many paragraphs outweigh one long note.
     least = SHARE * max(score.values())
     strong = [block for block in blocks if score.get(block.path, 0) >= least]
-    article = _article(strong)
-    named = article is not None and article.tag in ("article", "main")
-    return "\n".join(b.text for b in blocks if (article is None or article in b.around) and (
-        named or 2 * b.linked <= len(b.text) or score.get(b.path, 0) >= least))
+    article = _article(strong, tree)
+    inside = [article == 0]
+    for number, element in enumerate(tree.elements[1:], 1):
+        inside.append(number == article or inside[element.parent])
+    named = tree.elements[article].tag in ("article", "main")
+    kept = [b for b in blocks if inside[b.element] and (named or 2 * b.linked <= len(b.text) or score.get(b.path, 0) >= least)]
+    if not named and not any(tree.elements[b.element].in_headline for b in kept):
+        # The headline may stand before the element that holds the paragraphs.
+        kept = [b for b in blocks[: blocks.index(kept[0])] if tree.elements[b.element].in_headline][-1:] + kept
+    return "\n".join(b.text for b in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

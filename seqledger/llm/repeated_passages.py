@@ -72,7 +72,7 @@ def _shrink(symbols: Symbols, first: np.ndarray, round_: int) -> tuple[Symbols,
     new[heads] = np.where(lengths > 1, mix(names[heads] * _RUN + lengths.astype(np.uint64)), names[heads])
     sizes[heads] *= lengths
     # An equal neighbour outside the run has paired up with the symbol beyond it.
-    before = heads - 1 - (names[heads - 1] == names[heads])
+    before = np.maximum(heads - 1 - (names[heads - 1] == names[heads]), 0)
     after = np.minimum(tails + 1, len(names) - 1)
     after = np.minimum(after + (names[after] == names[tails]), len(names) - 1)
     from_[heads] = np.where(first[heads], -_FAR, np.minimum(begins[heads], begins[before]))
@@ -185,24 +185,33 @@ def _unsigned(column: pa.Array) -> np.ndarray:
 
 
 def _cut(width: int):
-    """Number of removed words and digest of the kept ones, from the repeated windows."""
+    """Number of removed words and digest of the kept ones, from the repeated windows.
+
+    The windows of all versions of a document come together; those of a row are the ones
+    whose words stand there in its own text. ``_whole`` is the digest of all its words."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, digests = [], []
+            removed, wholes, digests = [], [], []
             for i in range(len(batch)):
                 column = batch.column(1).slice(i, 1)
                 words = split_words(column, _WORDS)
-                starts = np.unique(batch.column(2)[i].values.to_numpy())
+                repeated = batch.column(2)[i].values
+                starts, hashes = repeated.field("start").to_numpy(), _unsigned(repeated.field("window"))
+                own = window_hashes(words.hashes, width)
+                inside = starts < len(own)
+                starts = np.unique(starts[inside][own[starts[inside]] == hashes[inside]])
                 change = np.zeros(len(words.hashes) + 1, np.int64)
                 change[starts] += 1
                 change[starts + width] -= 1
                 kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
                 removed.append(len(words.hashes) - len(kept))
                 text = text_bytes(column)[0].tobytes()
+                wholes.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
                 digests.append(hashlib.sha256(b" ".join([text[words.starts[k] : words.ends[k]] for k in kept])).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-                                             names=["_doc", "_removed", "_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(wholes, pa.string()), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
+                names=["_doc", "_whole", "_removed", "_sha256"])
 
     return of_batches
 
@@ -213,8 +222,8 @@ def repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     Words are runs of non-white-space; "earlier" means a smaller doc_id. Returns one row per
     row of ``docs`` with a doc_id: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``
     (SHA-256 in hex of the kept words, joined by one space, in UTF-8). Null and empty texts
-    have no words. doc_ids are taken to be unique; rows that repeat one with the same words
-    count as one document."""
+    have no words. Rows that share a doc_id are versions of one document: each is judged by its
+    own words, and none counts as earlier than another."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     profiles = materialise(docs.mapInArrow(_of_batches(width), PROFILES), "profiles")
     same_words = ["n_words", "words_sum", "words_mix"]
@@ -231,13 +240,15 @@ def repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         "doc_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
     origins = windows.groupBy("window").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
     repeats = materialise(
-        windows.join(origins, "window").where("_low < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeats")
+        windows.join(origins, "window").where("_low < doc_id").groupBy("doc_id").agg(
+            F.collect_list(F.struct("start", "window")).alias("repeated")), "repeats")
     cut = materialise(
-        docs.join(repeats, "doc_id").select("doc_id", "text", "starts").mapInArrow(
-            _cut(width), "_doc long, _removed long, _sha256 string"), "cut").dropDuplicates(["_doc"])
+        docs.join(repeats, "doc_id").select("doc_id", "text", "repeated").mapInArrow(
+            _cut(width), "_doc long, _whole string, _removed long, _sha256 string"), "cut").dropDuplicates(["_doc", "_whole"])
     copy = F.col("doc_id") != F.col("first_doc")
     return (
-        profiles.drop("symbols").join(classes, same_words, "left").join(cut, F.col("doc_id") == F.col("_doc"), "left")
+        profiles.drop("symbols").join(classes, same_words, "left")
+        .join(cut, (F.col("doc_id") == F.col("_doc")) & (F.col("kept_sha256") == F.col("_whole")), "left")
         .select("doc_id", "n_words",
                 F.when(copy, F.col("n_words")).otherwise(F.coalesce("_removed", F.lit(0))).alias("n_removed"),
                 F.when(copy, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("_sha256", "kept_sha256")).alias("kept_sha256"))

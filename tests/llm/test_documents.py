@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -89,6 +90,17 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages(docs).collect()} == expected
 
 
+def test_repeated_passages_of_versions_of_a_document(spark):
+    """Each version of a document is judged by its own words, against smaller doc_ids only."""
+    passage, own = [f"p{i}" for i in range(20)], [f"o{i}" for i in range(40)]
+    versions = [(1, passage), (2, own + passage + ["end"]), (2, passage[3:18]), (2, own), (3, own), (3, ["new"] * 5)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in versions], "doc_id long, text string")
+    digest = lambda words: hashlib.sha256(" ".join(words).encode()).hexdigest()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages(docs).collect()) == sorted([
+        (1, 20, 0, digest(passage)), (2, 61, 20, digest([*own, "end"])), (2, 15, 15, digest([])), (2, 40, 0, digest(own)),
+        (3, 40, 40, digest([])), (3, 5, 0, digest(["new"] * 5))])
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
     items = {1: texts[95], 2: texts[7], 3: "one", 4: None, 10: "never seen words"}
@@ -159,6 +171,23 @@ def test_main_text_knows_layout_from_boilerplate(page):
     assert main_text(page) == "\n".join(["Head", *PARAGRAPHS])
 
 
+@pytest.mark.parametrize("page", [
+    f'<body><form id="aspnetForm"><nav>Menu</nav><div><h1>Head</h1>{RUNNING}</div></form></body>',
+    f'<body><h1>Head</h1><svg class="icon"/><div>{RUNNING}</div></body>',
+    f'<body><h1>Head</h1><section data-id="search" title="class=menu">{RUNNING}</section></body>',
+    f'<body><div><h1>Head</h1>{RUNNING}<form>Write to us, please.<input></form></div></body>',
+])
+def test_main_text_reads_frames_drawings_and_attributes(page):
+    assert main_text(page) == "\n".join(["Head", *PARAGRAPHS])
+
+
+def test_main_text_of_deeply_nested_pages():
+    tracemalloc.start()
+    assert main_text("<div>Menu " * 8000 + f"<article>{RUNNING}</article>") == "\n".join(PARAGRAPHS)
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+
+
 def test_main_text_keeps_headline_and_short_sections():
     page = f'<body><article><h1>Head</h1><section>{RUNNING}</section><section id="end"><h2>End</h2><p>Short.</p></section></article><p>Other.</p></body>'
     assert main_text(page) == "\n".join(["Head", *PARAGRAPHS, "End", "Short."])
