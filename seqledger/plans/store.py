@@ -136,23 +136,22 @@ class Store:
         """Write cells partitioned by FILE_ID. Partitions of the FILE_IDs in ``loads`` are
         replaced and others kept, unless ``replace_table`` replaces the whole table. Spark only
         replaces partitions that get rows, so a load that no longer has any cells is emptied
-        afterwards; a repeated write does that too if this one stops in between.
-        The rebalance hint lets adaptive execution split a large load across tasks
-        while keeping few files per partition."""
+        afterwards; a repeated write does that too if this one stops in between."""
         replaced = None
         if loads is not None and _exists(self.spark, self.path(table)):
             replaced = materialise(self._files(table, loads), "replaced-files")
-        ordered = cells.select(*SCHEMAS[table].fieldNames()).hint("rebalance", "FILE_ID")
-        writer = ordered.write.partitionBy("FILE_ID")
-        if replace_table:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        else:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        self._save(table, cells.select(*SCHEMAS[table].fieldNames()), "static" if replace_table else "dynamic")
         if replaced is not None and not replaced.isEmpty():
             left = self._files(table, loads).join(replaced, ["FILE_ID", "file"], "left_semi").select("FILE_ID").distinct()
             self.empty(table, [row.FILE_ID for row in left.collect()])
 
+    def _save(self, table: str, cells: DataFrame, overwrite: str) -> None:
+        """Replace the whole table (``static``) or the partitions that ``cells`` has (``dynamic``).
+        The rebalance hint lets adaptive execution split a large load across tasks
+        while keeping few files per partition."""
+        cells.hint("rebalance", "FILE_ID").write.partitionBy("FILE_ID").mode("overwrite").option(
+            "partitionOverwriteMode", overwrite).parquet(self.path(table))
+
     def _files(self, table: str, loads: DataFrame) -> DataFrame:
         """The files that hold cells of ``loads``."""
         files = self.read(table).select("FILE_ID", F.col("_metadata.file_name").alias("file"))
