@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from seqledger.functions import keys
 from seqledger.operators import classifier, eav, open_metrics, reports, samples
 from seqledger.plans import audits, clusters, exports, growth, lineages, mutations, store
-from seqledger.schema import ANALYSIS_TABLE, ASSIGNED_HEADERS, METADATA_HEADERS, SHEETS_TABLE, STUDY_HEADERS, VARIANT_COLUMNS
+from seqledger.plans.clustering import ClusteredStore
+from seqledger.schema import ANALYSIS_TABLE, ASSIGNED_HEADERS, METADATA_HEADERS, SHEETS_TABLE, STUDY_HEADERS, VARIANT_COLUMNS, VARIANTS_TABLE
 from seqledger.session import fresh_dir, shared_dir
 from seqledger.sources import manifest, scans
 from seqledger.sources.raw import RawTables, RunTables
@@ -335,9 +336,11 @@ def pivot_sheet_store(spark: SparkSession, root: str, load_time: datetime = DEFA
 
 
 def pivot_variant_store(spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    cells = variants_eav(spark, root, load_time)
-    spec = [(a, a) for a in ["SAMPLE_ID", *VARIANT_COLUMNS]]
-    return eav.pivot(cells, ["FILE_ID", "ROW_ID", "SEQ"], spec)
+    return _variant_lines(variants_eav(spark, root, load_time))
+
+
+def _variant_lines(cells: DataFrame) -> DataFrame:
+    return eav.pivot(cells, ["FILE_ID", "ROW_ID", "SEQ"], [(a, a) for a in ["SAMPLE_ID", *VARIANT_COLUMNS]])
 
 
 def eav_attribute_profile(spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -354,6 +357,24 @@ def load_archive_store(
     return store.load_archive_store(_raw(spark, root), target, load_time)
 
 
+def load_study_store(
+    spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME, store_root: str | None = None
+) -> DataFrame:
+    """Load the study runs with the study's own sample sheet."""
+    target = store.Store(spark, store_root or fresh_dir(spark, "study-store"))
+    return store.load_study_store(_raw(spark, root), target, load_time)
+
+
+def pivot_clustered_store(
+    spark: SparkSession, root: str, load_time: datetime = DEFAULT_LOAD_TIME, store_root: str | None = None
+) -> DataFrame:
+    """Write variant cells to a store clustered by entity and turn them back into variant
+    lines where they lie, without another shuffle."""
+    target = ClusteredStore(spark, store_root or fresh_dir(spark, "clustered-store"))
+    target.write(VARIANTS_TABLE, variants_eav(spark, root, load_time))
+    return _variant_lines(target.read(VARIANTS_TABLE))
+
+
 def load_named_runs(
     spark: SparkSession,
     root: str,

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqledger.functions import keys
+from seqledger.functions import keys, paths
 from seqledger.operators import eav, samples
 from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, STORE_TABLES, VARIANTS_TABLE
 from seqledger.session import materialise
 from seqledger.sources import manifest
-from seqledger.sources.raw import RawTables, RunTables
+from seqledger.sources.raw import ListedTables, RawTables, RunTables
 from seqledger.sources.scans import scan_variants
 
 EAV_SCHEMA = T.StructType(
@@ -82,12 +82,20 @@ def _of_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
 
 def archive_cells(raw, load_time: datetime) -> StoreCells:
     """Store cells of an archive-mode load of every run in ``raw``."""
+    return _with_sheets(raw, eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, F.lit(None).cast("long")), load_time)
+
+
+def study_cells(raw, load_time: datetime) -> StoreCells:
+    """Store cells of every run in ``raw``, with the study's own sheet in place of the lab sheets."""
+    return _with_sheets(raw, eav.study_sheet_cells(raw.study_sheet, load_time, F.lit(None).cast("long")), load_time)
+
+
+def _with_sheets(raw, sheet_once: DataFrame, load_time: datetime) -> StoreCells:
     runs = loaded_runs(raw, load_time)
     rows = _of_runs(samples.analysis_rows(raw), runs)
     variants = _of_runs(scan_variants(raw.variant_calls), runs)
-    sheet_once = eav.sheet_cells(raw.metadata_sheet, raw.assigned_sheet, load_time, F.lit(None).cast("long"))
-    # Archive mode stores a full sheet copy under each load; the copies differ only in
-    # FILE_ID. The load list has one row per run.
+    # Each load holds a full sheet copy; the copies differ only in FILE_ID. The load list
+    # has one row per run.
     sheets = sheet_once.drop("FILE_ID").crossJoin(runs.select("FILE_ID"))
     return StoreCells(
         analysis=eav.analysis_cells(rows, load_time),
@@ -217,6 +225,10 @@ def load_named_runs(raw: RawTables, store: Store, load_time: datetime, runs: lis
     named = RunTables(raw, runs)
     load_archive_store(named, store, load_time)
     loads = loaded_runs(named, load_time)
+    return _counts_by_run(store, loads)
+
+
+def _counts_by_run(store: Store, loads: DataFrame) -> DataFrame:
     counts = [
         store.read(table).join(loads, "FILE_ID").groupBy("run", "FILE_ID").agg(
             F.count_distinct("ROW_ID").alias("entities"), F.count(F.lit(1)).alias("cells"), F.count("ATTR_VAL").alias("filled")
@@ -226,6 +238,26 @@ def load_named_runs(raw: RawTables, store: Store, load_time: datetime, runs: lis
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def study_runs(raw) -> DataFrame:
+    """Runs with a data folder whose name starts with ``study``."""
+    folders = paths.with_data_scope(raw.run_files.select("path"))
+    return folders.where(F.col("folder").startswith("study")).select("run").distinct()
+
+
+def load_study_store(raw, store: Store, load_time: datetime) -> DataFrame:
+    """Load the study runs of ``raw``, one load each, with the study's sheet as sample metadata.
+
+    A study's samples are not in the lab sheets, so they get a store of their own; study
+    reports read it like any other. Returns counts per run and table as for named runs."""
+    listing = raw.run_files.withColumn("_run", F.coalesce(paths.data_run(F.col("path")), paths.genome_run(F.col("path"))))
+    study = ListedTables(raw, listing.join(study_runs(raw).withColumnRenamed("run", "_run"), "_run", "left_semi").drop("_run"))
+    loads = loaded_runs(study, load_time)
+    for table, df in study_cells(study, load_time).by_table().items():
+        store.write(table, df, loads)
+    _write_rejects(store, study, loads)
+    return _counts_by_run(store, loads)
+
+
 def load_report_store(raw, store: Store, load_time: datetime) -> DataFrame:
     """Load runs in report mode: analysis and variant partitions of the runs are
     replaced, the sheet table is replaced by the current sheets. Returns the summary

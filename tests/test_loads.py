@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from seqledger.operators import reports
 from seqledger.operators.numbering import number_rows
 from seqledger.plans import jobs, store
 from seqledger.streaming import lineage_counts
@@ -56,3 +57,17 @@ def test_counts_keep_run_names_that_look_like_numbers(spark, scratch):
     rows = spark.createDataFrame([("000123", "B.1", 2)], "run string, lineage string, samples long")
     rows.write.partitionBy("run").parquet(lineage_counts.counts_path(scratch))
     assert [tuple(r) for r in lineage_counts.read_counts(spark, scratch).collect()] == [("000123", "B.1", 2)]
+
+
+def test_study_report_can_be_taken_from_a_study_store(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    loaded = jobs.load_study_store(spark, root, store_root=f"{scratch}/studies")
+    counts = sorted(tuple(r) for r in loaded.collect())
+    assert {r[0] for r in counts} == {r.run for r in store.study_runs(jobs._raw(spark, root)).collect()}
+    sheet = {(r[3], r[4]) for r in counts if r[2] == store.SHEETS_TABLE}
+    rows = spark.read.parquet(f"{root}/study_sheet.parquet").count()
+    assert sheet == {(rows, 7 * rows)}
+    usual = jobs.study_report(spark, root, out_dir=f"{scratch}/usual")
+    run = usual.first().CGS_NUMBER
+    stored = jobs.report_from_store(spark, f"{scratch}/studies", run, f"{scratch}/stored", reports.STUDY)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, usual.collect()))
