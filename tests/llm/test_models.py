@@ -1,9 +1,14 @@
 """Trained operators, archives, embeddings and conversations on small invented rows."""
 
+import base64
+import gzip
+import hashlib
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from seqledger.llm import chat, languages, personal_data, warc
 from seqledger.llm.embedding_duplicates import embedding_duplicates
@@ -51,6 +56,26 @@ def test_archive_round_trip(spark, scratch):
         assert found[i].payload_bytes == len((html or "").encode())
 
 
+def test_archives_of_equal_pages_are_equal_files(spark, scratch):
+    html = F.repeat(F.sha2((F.col("page_id") % 4000).cast("string"), 256), 20)
+    pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url")).withColumn("html", html)
+    written = {}
+    for name, rows in (("once", pages), ("again", pages.repartition(13, F.rand()))):
+        files = warc.write_archive(rows, f"{scratch}/{name}", shard_bytes=1 << 20).orderBy("file").collect()
+        assert len(files) == 7 and sum(f.records for f in files) == 5000
+        written[name] = [(f.file, Path(scratch, name, f.file).read_bytes()) for f in files]
+    assert written["once"] == written["again"]
+
+
+def test_archived_page_is_an_http_response():
+    record = gzip.decompress(warc._record(1, "http://a.example/", "<p>é</p>".encode(), None))
+    head, http, payload = record.removesuffix(b"\r\n\r\n").split(b"\r\n\r\n")
+    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    block = http + b"\r\n\r\n" + payload
+    assert payload.decode() == "<p>é</p>" and http.startswith(b"HTTP/1.1 200") and int(headers["Content-Length"]) == len(block)
+    assert headers["WARC-Block-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(12, 6))
