@@ -148,8 +148,20 @@ def _of_batches(width: int):
     return of_batches
 
 
+def _words_sum(hashes: np.ndarray) -> np.uint64:
+    """``words_sum`` of the profile of one text."""
+    return mix(hashes * _PAIR + np.arange(len(hashes), dtype=np.uint64)).sum(dtype=np.uint64)
+
+
+def _version(words_sum: np.uint64) -> int:
+    """A mark above the 32 bits of a start; never 0."""
+    return (int(words_sum) >> 33 | 1) << 32
+
+
 def _surviving(width: int):
-    """Documents with windows whose representatives occur elsewhere too, and those windows."""
+    """Documents with windows whose representatives occur elsewhere too, and those windows.
+
+    Where a document has several versions, starts carry the mark of theirs."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,10 +178,13 @@ def _surviving(width: int):
                 starts, of_row = starts[left], of_row[left]
                 rows, counts = np.unique(of_row, return_counts=True)
                 splits = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                marks = np.zeros(len(part), np.int64)
+                for row in np.flatnonzero(part.column(3).to_numpy(zero_copy_only=False)):
+                    marks[row] = _version(_words_sum(words.hashes[words.splits[row] : words.splits[row + 1]]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows)),
                      pa.ListArray.from_arrays(splits, signed(hashes[starts])),
-                     pa.ListArray.from_arrays(splits, pa.array((starts - words.splits[of_row]).astype(np.int32)))],
+                     pa.ListArray.from_arrays(splits, pa.array(starts - words.splits[of_row] + marks[of_row], pa.int64()))],
                     names=["doc_id", "windows", "starts"])
 
     return of_batches
@@ -187,31 +202,29 @@ def _unsigned(column: pa.Array) -> np.ndarray:
 def _cut(width: int):
     """Number of removed words and digest of the kept ones, from the repeated windows.
 
-    The windows of all versions of a document come together; those of a row are the ones
-    whose words stand there in its own text. ``_whole`` is the digest of all its words."""
+    The starts of all versions of a document come together; a row takes those without a mark
+    and those with its own."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, wholes, digests = [], [], []
+            removed, sums, digests = [], [], []
             for i in range(len(batch)):
                 column = batch.column(1).slice(i, 1)
                 words = split_words(column, _WORDS)
-                repeated = batch.column(2)[i].values
-                starts, hashes = repeated.field("start").to_numpy(), _unsigned(repeated.field("window"))
-                own = window_hashes(words.hashes, width)
-                inside = starts < len(own)
-                starts = np.unique(starts[inside][own[starts[inside]] == hashes[inside]])
+                sums.append(_words_sum(words.hashes))
+                starts = np.unique(batch.column(2)[i].values.to_numpy())
+                marks = starts >> 32 << 32
+                starts = (starts - marks)[(marks == 0) | (marks == _version(sums[-1]))]
                 change = np.zeros(len(words.hashes) + 1, np.int64)
                 change[starts] += 1
                 change[starts + width] -= 1
                 kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
                 removed.append(len(words.hashes) - len(kept))
                 text = text_bytes(column)[0].tobytes()
-                wholes.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
                 digests.append(hashlib.sha256(b" ".join([text[words.starts[k] : words.ends[k]] for k in kept])).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(wholes, pa.string()), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-                names=["_doc", "_whole", "_removed", "_sha256"])
+                [batch.column(0), signed(np.array(sums, np.uint64)), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
+                names=["_doc", "_sum", "_removed", "_sha256"])
 
     return of_batches
 
@@ -231,24 +244,26 @@ def repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     firsts = profiles.join(classes.select(F.col("first_doc").alias("doc_id"), *same_words), ["doc_id", *same_words], "left_semi")
     symbols = firsts.select("doc_id", F.explode("symbols").alias("symbol"))
     shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
+    several = profiles.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("several"))
     suspects = materialise(
-        symbols.join(shared.select("symbol"), "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared")), "shared-symbols")
+        symbols.join(shared.select("symbol"), "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
+        .join(several, "doc_id", "left").fillna(False, "several"), "shared-symbols")
     survivors = materialise(
-        docs.join(suspects, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-            _surviving(width), "doc_id long, windows array<long>, starts array<int>"), "survivors")
+        docs.join(suspects, "doc_id").select("doc_id", "text", "shared", "several").mapInArrow(
+            _surviving(width), "doc_id long, windows array<long>, starts array<long>"), "survivors")
     windows = survivors.select("doc_id", F.explode(F.arrays_zip("windows", "starts")).alias("w")).select(
         "doc_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
     origins = windows.groupBy("window").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
     repeats = materialise(
         windows.join(origins, "window").where("_low < doc_id").groupBy("doc_id").agg(
-            F.collect_list(F.struct("start", "window")).alias("repeated")), "repeats")
+            F.collect_list("start").alias("starts")), "repeats")
     cut = materialise(
-        docs.join(repeats, "doc_id").select("doc_id", "text", "repeated").mapInArrow(
-            _cut(width), "_doc long, _whole string, _removed long, _sha256 string"), "cut").dropDuplicates(["_doc", "_whole"])
+        docs.join(repeats, "doc_id").select("doc_id", "text", "starts").mapInArrow(
+            _cut(width), "_doc long, _sum long, _removed long, _sha256 string"), "cut").dropDuplicates(["_doc", "_sum"])
     copy = F.col("doc_id") != F.col("first_doc")
     return (
         profiles.drop("symbols").join(classes, same_words, "left")
-        .join(cut, (F.col("doc_id") == F.col("_doc")) & (F.col("kept_sha256") == F.col("_whole")), "left")
+        .join(cut, (F.col("doc_id") == F.col("_doc")) & (F.col("words_sum") == F.col("_sum")), "left")
         .select("doc_id", "n_words",
                 F.when(copy, F.col("n_words")).otherwise(F.coalesce("_removed", F.lit(0))).alias("n_removed"),
                 F.when(copy, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("_sha256", "kept_sha256")).alias("kept_sha256"))
