@@ -14,7 +14,7 @@ from seqledger.llm import near_duplicates as near_duplicates_module
 from seqledger.llm.main_text import main_text
 from seqledger.llm.mixing import fit_counts, mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
-from seqledger.llm.phrase_index import contamination
+from seqledger.llm.phrase_index import SEGMENT_BYTES, SEGMENTS_PER_FILE, build_index, contamination
 from seqledger.llm.repeated_passages import repeated_passages
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -219,3 +219,12 @@ def test_short_items_with_equal_words_are_searched_once(spark, docs, texts):
     many = spark.createDataFrame([(1, "no, no and no"), (2, "yes")], "doc_id long, text string")
     found = {r.doc_id: r for r in contamination(many, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found[1].n_hit == 3 and found[1].item_ids == sorted(str(i) for i in range(900)) and not found[2].contaminated
+
+
+def test_files_of_the_phrase_index_hold_few_segments(spark):
+    """Each of these texts fills a segment; all come from one task."""
+    texts = spark.range(0, 2 * SEGMENTS_PER_FILE + 1, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long word "), SEGMENT_BYTES // 10 + 1).alias("text"))
+    index = build_index(texts)
+    files = index.groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == 2 * SEGMENTS_PER_FILE + 1
+    assert max(f["count"] for f in files) <= SEGMENTS_PER_FILE
