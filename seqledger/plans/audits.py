@@ -195,12 +195,15 @@ def control_sample_metrics(
     )
 
 
-def eav_attribute_profile(cells_by_table: dict[str, DataFrame]) -> DataFrame:
+def eav_attribute_profile(cells_by_table: dict[str, DataFrame], copied: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per store table and attribute: loads, entities and cells carrying it, filled
     cells and distinct values.
 
     Entities are counted within each load first (an entity belongs to one load), so
-    only one distinct count runs per aggregation level instead of several at once."""
+    only one distinct count runs per aggregation level instead of several at once.
+
+    A table in ``copied`` holds the same cells in each of the loads given there, one row per
+    load. Its cells are then those of one load, which are counted once for all."""
     parts = []
     for table in STORE_TABLES:
         cells = cells_by_table[table].select("FILE_ID", "ROW_ID", "ATTR_ID", "ATTR_VAL")
@@ -215,6 +218,10 @@ def eav_attribute_profile(cells_by_table: dict[str, DataFrame]) -> DataFrame:
             F.sum("cells").alias("cells"),
             F.sum("non_null").alias("non_null"),
         )
+        if copied and table in copied:
+            n = copied[table].agg(F.count(F.lit(1)).alias("n")).where("n > 0")
+            counts = ["loads", "entities", "cells", "non_null"]
+            totals = totals.crossJoin(n).select("ATTR_ID", *[(F.col(c) * F.col("n")).alias(c) for c in counts])
         values = cells.where(F.col("ATTR_VAL").isNotNull()).groupBy("ATTR_ID").agg(
             F.count_distinct("ATTR_VAL").alias("distinct_values")
         )
