@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqledger.llm import near_duplicates as near_duplicates_module
+from seqledger.llm import phrase_index
 from seqledger.llm.main_text import main_text
 from seqledger.llm.mixing import fit_counts, mix_sources
 from seqledger.llm.near_duplicates import near_duplicates
-from seqledger.llm.phrase_index import SEGMENT_BYTES, SEGMENTS_PER_FILE, build_index, contamination
+from seqledger.llm.phrase_index import BATCH_ROWS, SEGMENT_BYTES, SEGMENTS_PER_FILE, build_index, contamination
 from seqledger.llm.repeated_passages import repeated_passages
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -228,3 +229,18 @@ def test_files_of_the_phrase_index_hold_few_segments(spark):
     files = index.groupBy("_metadata.file_path").count().collect()
     assert sum(f["count"] for f in files) == 2 * SEGMENTS_PER_FILE + 1
     assert max(f["count"] for f in files) <= SEGMENTS_PER_FILE
+
+
+def test_a_search_hands_segments_to_python_one_by_one(spark, monkeypatch):
+    """A batch of many segments would take more memory the larger the corpus is."""
+    write, before, rows = phrase_index.materialise, spark.conf.get(BATCH_ROWS), {}
+
+    def recorded(df, name, *options):
+        rows[name] = spark.conf.get(BATCH_ROWS)
+        return write(df, name, *options)
+
+    monkeypatch.setattr(phrase_index, "materialise", recorded)
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    assert contamination(docs, items).first().n_hit == 2
+    assert rows == {"phrase-index": before, "phrase-matches": "1"} and spark.conf.get(BATCH_ROWS) == before
