@@ -53,3 +53,8 @@ def test_another_session_finds_the_table_with_its_own_buckets(spark, clustered):
     other.write(ANALYSIS_TABLE, _cells(spark, [9]))
     assert {row[0] for row in _rows(other.read(ANALYSIS_TABLE))} == {1, 2, 3, 9}
     assert other.path(ANALYSIS_TABLE) == clustered.path(ANALYSIS_TABLE)
+
+
+def test_a_load_is_one_file(clustered):
+    files = clustered.read(ANALYSIS_TABLE).select("FILE_ID", "_metadata.file_path").distinct().collect()
+    assert sorted(file.FILE_ID for file in files) == [1, 2, 3]
