@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqledger.functions import keys
-from seqledger.operators.numbering import dense_number, number_rows
+from seqledger.operators.numbering import dense_number, null_safe_join, number_rows
 from seqledger.operators.samples import ANALYSIS_ATTRS
 from seqledger.schema import (
     ASSIGNED_FILE_NAME,
@@ -76,9 +76,12 @@ def variant_cells(scanned: DataFrame, load_time: datetime) -> DataFrame:
     grouping: ``ROW_ID`` = dense rank of (grouping, stem) + dense rank of grouping
     within the load, so numbering starts at 2 and skips one between groupings."""
     keyed = scanned.withColumn("FILE_ID", keys.load_id(F.col("run"), load_time))
-    by_sample = dense_number(keyed, ["FILE_ID"], ["grouping", "SAMPLE_ID"], name="_sample_rank")
+    # Both ranks are found on the few entities, so the lines are joined once.
+    entities = keyed.select("FILE_ID", "grouping", "SAMPLE_ID").distinct()
+    by_sample = number_rows(entities, ["FILE_ID"], ["grouping", "SAMPLE_ID"], name="_sample_rank")
     by_grouping = dense_number(by_sample, ["FILE_ID"], ["grouping"], name="_grouping_rank")
-    numbered = by_grouping.withColumn("ROW_ID", F.col("_sample_rank") + F.col("_grouping_rank"))
+    ranked = by_grouping.select("FILE_ID", "grouping", "SAMPLE_ID", (F.col("_sample_rank") + F.col("_grouping_rank")).alias("ROW_ID"))
+    numbered = null_safe_join(keyed, ranked, ["FILE_ID", "grouping", "SAMPLE_ID"])
     return melt(numbered, ["FILE_ID", "ROW_ID", "SEQ"], ["SAMPLE_ID", *VARIANT_COLUMNS])
 
 

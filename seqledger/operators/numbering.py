@@ -28,7 +28,8 @@ _BEFORE = "_nr_before"
 _ALL = "_nr_all"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols``, where null equals null."""
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
     joined = left.join(right, cond)
     return joined.select(left["*"], *[right[c] for c in right.columns if c not in cols])
@@ -63,7 +64,7 @@ def number_rows(
     )
     earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn(_BEFORE, F.coalesce(F.sum(_CNT).over(earlier), F.lit(0)))
-    numbered = _null_safe_join(tagged, chunks.drop(_CNT), groups + [_PART])
+    numbered = null_safe_join(tagged, chunks.drop(_CNT), groups + [_PART])
     numbered = numbered.withColumn(
         name, (F.col(_BEFORE) + F.col(_POS) - F.col(_FIRST) + F.lit(start)).cast("long")
     )
@@ -84,4 +85,4 @@ def dense_number(
     """
     distinct_keys = df.select(*group_cols, *key_cols).distinct()
     numbered = number_rows(distinct_keys, group_cols, list(key_cols), start=start, name=name)
-    return _null_safe_join(df, numbered, list(group_cols) + list(key_cols))
+    return null_safe_join(df, numbered, list(group_cols) + list(key_cols))
