@@ -42,6 +42,19 @@ def test_reload_without_cells_removes_earlier_ones(spark, scratch):
     assert sorted((r.FILE_ID, r.ATTR_VAL) for r in plain.sparkSession.read.parquet(target.path(store.ANALYSIS_TABLE)).collect()) == [(1, "x"), (2, "y")]
 
 
+def test_each_load_gets_a_sheet_copy_that_is_never_shuffled(spark, scratch):
+    target = store.Store(spark, f"{scratch}/store")
+    loads = spark.createDataFrame([(1,), (2,), (3,)], "FILE_ID long")
+    copy = spark.range(50).select(F.col("id").alias("ROW_ID"), F.lit("A").alias("ATTR_ID"), F.when(F.col("id") > 9, F.col("id").cast("string")).alias("ATTR_VAL"))
+    target.write_copies(store.SHEETS_TABLE, copy, loads)
+    target.write_copies(store.SHEETS_TABLE, copy.where("ROW_ID < 20"), loads.where("FILE_ID = 2"))
+    expected = loads.crossJoin(copy).where("FILE_ID != 2 or ROW_ID < 20")
+    found = target.read(store.SHEETS_TABLE).select(expected.columns)
+    assert found.count() == expected.count() == 120 and found.exceptAll(expected).isEmpty()
+    plan = store.repeated(copy, loads)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[0]
+
+
 def test_report_of_one_run_equals_its_part_of_all_reports(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     every = jobs.surveillance_report_all_runs(spark, root, out_dir=f"{scratch}/all")
