@@ -84,3 +84,12 @@ def test_study_report_can_be_taken_from_a_study_store(spark, data_dir, scratch):
     run = usual.first().CGS_NUMBER
     stored = jobs.report_from_store(spark, f"{scratch}/studies", run, f"{scratch}/stored", reports.STUDY)
     assert sorted(map(str, stored.collect())) == sorted(map(str, usual.collect()))
+
+
+def test_rejects_of_many_runs_are_written_by_several_tasks(spark, scratch):
+    target = store.Store(spark, f"{scratch}/store")
+    loads = spark.range(60).select(F.format_string("CGS_%06d", "id").alias("run"))
+    target.write_side("rejects", loads.where("run < 'CGS_000050'").withColumn("raw_name", F.lit("x")), loads)
+    written = spark.read.parquet(f"{target.root}/_rejects")
+    assert written.count() == 60 and written.where("raw_name is null").count() == 10
+    assert written.select(F.substring("_metadata.file_name", 1, 10)).distinct().count() > 1
