@@ -1,11 +1,12 @@
 """A store clustered by entity, on made-up cells."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqledger.operators import eav
 from seqledger.plans.clustering import ClusteredStore
 from seqledger.plans.store import SCHEMAS, Store
-from seqledger.schema import ANALYSIS_TABLE, VARIANTS_TABLE
+from seqledger.schema import ANALYSIS_TABLE, SHEETS_TABLE, VARIANTS_TABLE
 
 SPEC = [("sample", "SAMPLE_ID"), ("lineage", "LINEAGE")]
 
@@ -58,3 +59,12 @@ def test_another_session_finds_the_table_with_its_own_buckets(spark, clustered):
 def test_a_load_is_one_file(clustered):
     files = clustered.read(ANALYSIS_TABLE).select("FILE_ID", "_metadata.file_path").distinct().collect()
     assert sorted(file.FILE_ID for file in files) == [1, 2, 3]
+
+
+def test_each_load_of_a_clustered_store_gets_a_sheet_copy(spark, scratch):
+    target = ClusteredStore(spark, f"{scratch}/clustered", buckets=4)
+    loads = spark.createDataFrame([(1,), (2,)], "FILE_ID long")
+    copy = spark.range(5).select(F.col("id").alias("ROW_ID"), F.lit("A").alias("ATTR_ID"), F.lit("x").alias("ATTR_VAL"))
+    target.write_copies(SHEETS_TABLE, copy, loads)
+    found = target.read(SHEETS_TABLE).select("FILE_ID", *copy.columns)
+    assert found.count() == 10 and found.exceptAll(loads.crossJoin(copy)).isEmpty()

@@ -93,3 +93,15 @@ def test_rejects_of_many_runs_are_written_by_several_tasks(spark, scratch):
     written = spark.read.parquet(f"{target.root}/_rejects")
     assert written.count() == 60 and written.where("raw_name is null").count() == 10
     assert written.select(F.substring("_metadata.file_name", 1, 10)).distinct().count() > 1
+
+
+def test_sheet_files_are_made_once_for_all_loads(spark, scratch):
+    target = store.Store(spark, f"{scratch}/store with space")
+    copy = spark.range(50).select(F.col("id").alias("ROW_ID"), F.lit("A").alias("ATTR_ID"), F.col("id").cast("string").alias("ATTR_VAL"))
+    loads = spark.createDataFrame([(1,), (2,), (3,)], "FILE_ID long")
+    for rows in (copy, copy.where("ROW_ID >= 20"), copy.limit(0), copy):
+        target.write_copies(store.SHEETS_TABLE, rows, loads)
+        found = target.read(store.SHEETS_TABLE).select("FILE_ID", *copy.columns)
+        assert found.exceptAll(loads.crossJoin(rows)).isEmpty() and found.count() == 3 * rows.count()
+    names = target.read(store.SHEETS_TABLE).where("ROW_ID > 0").groupBy(F.col("_metadata.file_name")).agg(F.count_distinct("FILE_ID").alias("loads"))
+    assert {row.loads for row in names.collect()} == {3}
